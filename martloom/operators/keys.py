@@ -32,7 +32,9 @@ def assign_keys(
     ``row_number() OVER (ORDER BY order_by)``.
     """
     spark = rows.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # As many ranges as the cluster has task slots, capped by the shuffle width.
+    n = partitions or max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                                 spark.sparkContext.defaultParallelism))
     ranged = rows.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
     numbered = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_pos",

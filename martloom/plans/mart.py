@@ -13,6 +13,7 @@ reports over the same mart do not reload it.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -136,48 +137,69 @@ def run_mart(
     history = store.empty(schemas.PRICE_HISTORY)
     fact = store.empty(schemas.ORDER_FACT)
 
-    for i, day in enumerate(days):
-        run_ts = dims.day_run_ts(day)
+    def dimension_day(entity: str, day: dt.date, batch_id: int) -> dims.DayResult:
+        spec = dims.SPECS[entity]
+        version = day.isoformat()
+        if store.exists("target", spec.table, version):
+            snap = store.read("target", spec.table, version, spec.target)
+            return dims.DayResult(day, snap, store.read("rej", spec.reject_table, version),
+                                  store.read("temp", f"accepted_{entity}", version))
+        stage = store.write(rows_of_day(extracts[entity], day, spec.source_columns), "stage",
+                            spec.stage_table, version)
+        result = dims.merge_day(store, spec, stage, targets[entity], day, dims.day_run_ts(day))
+        job_id, job_name = LOAD_JOBS[entity]
+        ledger.append("LOAD", batch_id, job_id, job_name, "COMPLETE", "COMPLETE", run_date=day,
+                      end_tms=dt.datetime.now())
+        return result
+
+    def price_day(day: dt.date, batch_id: int) -> prices_plan.PriceDay:
         version = day.isoformat()
-        batch_id = i + 1
-        for entity in ("product", "company", "customer"):
-            spec = dims.SPECS[entity]
-            if store.exists("target", spec.table, version):
-                snap = store.read("target", spec.table, version, spec.target)
-                result = dims.DayResult(day, snap, store.read("rej", spec.reject_table, version),
-                                        store.read("temp", f"accepted_{entity}", version))
-            else:
-                stage = store.write(rows_of_day(extracts[entity], day, spec.source_columns), "stage",
-                                    spec.stage_table, version)
-                result = dims.merge_day(store, spec, stage, targets[entity], day, run_ts)
-                job_id, job_name = LOAD_JOBS[entity]
-                ledger.append("LOAD", batch_id, job_id, job_name, "COMPLETE", "COMPLETE", run_date=day,
-                              end_tms=dt.datetime.now())
-            mart.dims.setdefault(entity, []).append(result)
-            targets[entity] = result.snapshot
         if store.exists("target", "price_history", version):
             snap = store.read("target", "price_history", version, schemas.PRICE_HISTORY)
-            price_day = prices_plan.PriceDay(day, snap, store.read("rej", "rej_price", version), {})
-        else:
-            price_day = prices_plan.load_price_day(
-                store, rows_of_day(price_extract, day, prices_plan.PRICE_COLUMNS), history,
-                targets["company"], targets["product"], day, run_ts,
-            )
-            job_id, job_name = LOAD_JOBS["price"]
-            ledger.append("LOAD", batch_id, job_id, job_name, "COMPLETE", "COMPLETE", run_date=day,
-                          end_tms=dt.datetime.now())
-        mart.prices.append(price_day)
-        history = price_day.history
+            return prices_plan.PriceDay(day, snap, store.read("rej", "rej_price", version), {})
+        result = prices_plan.load_price_day(
+            store, rows_of_day(price_extract, day, prices_plan.PRICE_COLUMNS), history,
+            targets["company"], targets["product"], day, dims.day_run_ts(day),
+        )
+        job_id, job_name = LOAD_JOBS["price"]
+        ledger.append("LOAD", batch_id, job_id, job_name, "COMPLETE", "COMPLETE", run_date=day,
+                      end_tms=dt.datetime.now())
+        return result
+
+    def order_day(day: dt.date, batch_id: int) -> orders_plan.OrderDay:
         stop_step = stop_orders[1] if stop_orders and stop_orders[0] == day else None
-        order_day = orders_plan.load_order_day(
+        return orders_plan.load_order_day(
             store, ledger, batch_id, rows_of_day(order_extract, day, orders_plan.ORDER_COLUMNS), fact,
-            targets["company"], targets["customer"], targets["product"], day, run_ts, stop_after=stop_step,
+            targets["company"], targets["customer"], targets["product"], day, dims.day_run_ts(day),
+            stop_after=stop_step,
         )
-        mart.orders.append(order_day)
-        fact = order_day.fact
 
+    # Independent loads of a day run as concurrent Spark jobs: the three
+    # dimensions together, then prices and orders (both only read them).
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        # The web-log load depends on nothing else and runs alongside the days.
+        web_future = pool.submit(load_web_log, store, read_input(spark, src_root, "access_log")) if with_web_log else None
+        for i, day in enumerate(days):
+            batch_id = i + 1
+            futures = {e: pool.submit(dimension_day, e, day, batch_id) for e in ("product", "company", "customer")}
+            for entity, fut in futures.items():
+                result = fut.result()
+                mart.dims.setdefault(entity, []).append(result)
+                targets[entity] = result.snapshot
+            price_future = pool.submit(price_day, day, batch_id)
+            order_future = pool.submit(order_day, day, batch_id)
+            try:
+                order_result = order_future.result()
+            finally:
+                price_result = price_future.result()
+            mart.prices.append(price_result)
+            history = price_result.history
+            mart.orders.append(order_result)
+            fact = order_result.fact
+
+        if web_future is not None:
+            mart.web_log = web_future.result()
     if with_web_log:
-        mart.web_log = load_web_log(store, read_input(spark, src_root, "access_log"))
         job_id, job_name = LOAD_JOBS["web_log"]
         ledger.append("LOAD", len(days) or 1, job_id, job_name, "COMPLETE", "COMPLETE", end_tms=dt.datetime.now())
     mart.calendar = store.write(build_calendar(spark), "target", "calendar", "current")

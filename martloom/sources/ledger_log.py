@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,13 @@ LEDGER_COLUMNS = [f.name for f in schemas.RUN_LEDGER.fields]
 LOAD_STEPS = ["AFTER_STG_LOAD", "AFTER_TMP_LOAD", "AFTER_REJ_LOAD", "AFTER_TARGET_UPDATE", "COMPLETE"]
 
 _seq = itertools.count(1)
+_seq_lock = threading.Lock()
+
+
+def _next_seq(now: dt.datetime) -> int:
+    """Event order: wall-clock microseconds, then a process-wide counter."""
+    with _seq_lock:
+        return int(now.timestamp() * 1_000_000) * 1000 + next(_seq) % 1000
 
 
 class LedgerLog:
@@ -52,13 +60,17 @@ class LedgerLog:
         now = dt.datetime.now()
         row = (
             batch_id, job_id, job_name, run_date or now.date(), strt_tms or now, end_tms, status,
-            error_message, bookmark, logfile, phase, int(now.timestamp() * 1_000_000) * 1000 + next(_seq) % 1000,
+            error_message, bookmark, logfile, phase, _next_seq(now),
+        )
+        # One folder per event: concurrent jobs never share an output folder.
+        self.spark.createDataFrame([row], EVENT).coalesce(1).write.mode("overwrite").parquet(
+            f"{self.path}/event={row[-1]}"
         )
-        self.spark.createDataFrame([row], EVENT).coalesce(1).write.mode("append").parquet(self.path)
 
     def events(self) -> DataFrame:
+        stored = StructType(list(EVENT.fields) + [StructField("event", LongType())])
         try:
-            own = self.spark.read.schema(EVENT).parquet(self.path)
+            own = self.spark.read.schema(stored).parquet(self.path).drop("event")
         except Exception:
             own = self.spark.createDataFrame([], EVENT)
         if self.base is None:
