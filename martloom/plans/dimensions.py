@@ -189,3 +189,39 @@ def dimension_changes(spark: SparkSession, src_root: str) -> DataFrame:
         ).filter(F.col("changed_columns") != "")
         out = rows if out is None else out.unionByName(rows)
     return out
+
+
+def dimension_sql(spec: DimensionSpec) -> str:
+    """DuckDB SQL for the final dimension, written as one windowed query.
+
+    Per day the accepted row of an id is its first distinct row by all
+    columns (NULLs last). An id's key orders it by the first day it was
+    accepted, then by id, because each day's new ids get the next keys. Its
+    attributes are its last accepted row; its update time is the last day its
+    accepted row differed from its previous accepted row.
+    """
+    cols = spec.source_columns
+    order = ", ".join(f"{c} NULLS LAST" for c in cols)
+    changed = " OR ".join(f"{c} IS DISTINCT FROM p_{c}" for c in spec.tracked)
+    lags = ", ".join(f"lag({c}) OVER w AS p_{c}" for c in spec.tracked)
+    plain = ", ".join(cols)
+    last_cols = ", ".join(f"l.{c}" for c in cols)
+    return f"""
+WITH d AS (SELECT DISTINCT {plain}, extract_date FROM {spec.extract} WHERE {spec.key} IS NOT NULL),
+a AS (SELECT {plain}, extract_date FROM d
+      QUALIFY row_number() OVER (PARTITION BY {spec.key}, extract_date ORDER BY {order}) = 1),
+s AS (SELECT *, {lags}, row_number() OVER w AS k FROM a
+      WINDOW w AS (PARTITION BY {spec.key} ORDER BY extract_date)),
+f AS (SELECT {spec.key}, min(extract_date) AS first_day,
+             max(CASE WHEN k = 1 OR {changed} THEN extract_date END) AS upd_day
+      FROM s GROUP BY {spec.key}),
+l AS (SELECT * FROM a QUALIFY row_number() OVER (PARTITION BY {spec.key} ORDER BY extract_date DESC) = 1)
+SELECT CAST(row_number() OVER (ORDER BY f.first_day, f.{spec.key}) AS BIGINT) AS {spec.surrogate}, {last_cols},
+       'Y' AS current_flg, CAST(f.first_day AS TIMESTAMP) AS rcd_insert_dt, CAST(f.upd_day AS TIMESTAMP) AS rcd_update_dt
+FROM f JOIN l ON f.{spec.key} = l.{spec.key}
+"""
+
+
+COMPANY_DIM_SQL = dimension_sql(COMPANY)
+CUSTOMER_DIM_SQL = dimension_sql(CUSTOMER)
+PRODUCT_DIM_SQL = dimension_sql(PRODUCT)

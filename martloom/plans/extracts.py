@@ -103,3 +103,22 @@ def first_per_key_day(df: DataFrame, keys: list[str], columns: list[str]) -> Dat
     """Keep the first row per (keys, extract_date) by ``columns`` ascending, NULLs last."""
     win = df.groupBy(*keys, "extract_date").agg(F.min(order_struct(columns)).alias("_w"))
     return win.select(*keys, "extract_date", *[F.col(f"_w.v_{c}").alias(c) for c in columns if c not in keys])
+
+
+def _profile_sql(table: str, keys: list[str]) -> str:
+    null_key = " OR ".join(f"{k} IS NULL" for k in keys)
+    key_list = ", ".join(keys)
+    return f"""
+SELECT '{table}' AS table_name, t.extract_date, t.rows, d.distinct_rows, t.null_keys,
+       coalesce(c.contested_keys, 0) AS contested_keys
+FROM (SELECT extract_date, count(*) AS rows, count(*) FILTER (WHERE {null_key}) AS null_keys
+      FROM {table} GROUP BY extract_date) t
+JOIN (SELECT extract_date, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM {table}) GROUP BY extract_date) d
+  USING (extract_date)
+LEFT JOIN (SELECT extract_date, count(*) AS contested_keys FROM (
+             SELECT extract_date, {key_list} FROM (SELECT DISTINCT * FROM {table}) WHERE NOT ({null_key})
+             GROUP BY extract_date, {key_list} HAVING count(*) >= 2) GROUP BY extract_date) c
+  USING (extract_date)"""
+
+
+EXTRACT_DUPLICATE_PROFILE_SQL = "\nUNION ALL\n".join(_profile_sql(t, k) for t, k in KEYS.items())

@@ -243,3 +243,79 @@ def run_stats(ledger: DataFrame, registry: DataFrame) -> DataFrame:
     out = agg.join(F.broadcast(reg), ["phase", "job_id"], "left")
     return out.select("phase", "job_id", "job_name", "attempts", "batches", "errors", "restarts",
                       "mean_seconds", "max_seconds")
+
+
+# ---- reference SQL (DuckDB) for the ledger questions ----
+
+LEDGER_RESOLVE_JOBS_SQL = """
+SELECT n.phase, n.job_name, r.job_id, r.job_id IS NOT NULL AS known
+FROM (SELECT DISTINCT phase, job_name FROM run_ledger) n
+LEFT JOIN (SELECT DISTINCT phase, job_id, job_name FROM job_registry) r
+  ON r.phase = n.phase AND upper(r.job_name) = upper(n.job_name)
+"""
+
+LEDGER_STATE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM run_ledger),
+ranked AS (
+  SELECT *, count(*) OVER g AS attempts, min(strt_tms) OVER g AS first_start,
+         row_number() OVER (PARTITION BY phase, batch_id, job_id
+                            ORDER BY strt_tms DESC, end_tms DESC NULLS FIRST, status, job_name NULLS FIRST,
+                                     bookmark NULLS FIRST, error_message NULLS FIRST) AS rn
+  FROM d WINDOW g AS (PARTITION BY phase, batch_id, job_id))
+SELECT phase, batch_id, job_id, job_name, attempts, first_start, end_tms AS last_end, status, bookmark, error_message
+FROM ranked WHERE rn = 1
+"""
+
+LEDGER_LATEST_BATCH_ROWS_SQL = """
+SELECT l.* FROM run_ledger l
+WHERE l.batch_id = (SELECT max(batch_id) FROM run_ledger m WHERE m.phase = l.phase)
+"""
+
+LEDGER_BOUNDS_SQL = """
+SELECT p.phase, count(DISTINCT l.batch_id) AS batches, coalesce(min(l.batch_id), 0) AS min_batch_id,
+       coalesce(max(l.batch_id), 0) AS max_batch_id, min(l.run_date) AS first_run_date,
+       max(l.run_date) AS last_run_date, max(l.status) AS max_status
+FROM (VALUES ('EXTRACT'), ('LOAD')) p(phase) LEFT JOIN run_ledger l ON l.phase = p.phase
+GROUP BY p.phase
+"""
+
+LEDGER_LAST_STATUS_SQL = """
+WITH latest AS (SELECT phase, max(batch_id) AS b FROM run_ledger GROUP BY phase),
+jobs AS (SELECT DISTINCT r.phase, r.job_id, coalesce(latest.b, 0) AS batch_id
+         FROM job_registry r LEFT JOIN latest ON latest.phase = r.phase),
+rows AS (SELECT j.phase, j.job_id, j.batch_id, l.status, l.bookmark, l.strt_tms
+         FROM jobs j LEFT JOIN run_ledger l
+           ON l.phase = j.phase AND l.job_id = j.job_id AND l.batch_id = j.batch_id)
+SELECT phase, job_id, batch_id,
+       CAST(coalesce(max(CASE WHEN status = 'COMPLETE' THEN -1 WHEN status = 'RESTART' THEN 1
+                              WHEN status = 'STARTED' THEN 2 WHEN status IS NOT NULL THEN 0 END), 0) AS INTEGER)
+         AS status_code,
+       coalesce(arg_max(bookmark, (strt_tms, bookmark)) FILTER (WHERE strt_tms IS NOT NULL), 'NULL') AS bookmark
+FROM rows GROUP BY phase, job_id, batch_id
+"""
+
+LEDGER_BATCHES_SQL = """
+WITH reg AS (SELECT DISTINCT phase, job_id FROM job_registry),
+n AS (SELECT phase, count(*) AS jobs FROM reg GROUP BY phase),
+done AS (SELECT DISTINCT l.phase, l.batch_id, l.job_id FROM run_ledger l
+         JOIN reg ON reg.phase = l.phase AND reg.job_id = l.job_id WHERE l.status = 'COMPLETE'),
+c AS (SELECT phase, batch_id, count(*) AS jobs_complete FROM done GROUP BY phase, batch_id),
+b AS (SELECT phase, batch_id, min(run_date) AS run_date, min(strt_tms) AS started, max(end_tms) AS ended
+      FROM run_ledger GROUP BY phase, batch_id)
+SELECT b.phase, b.batch_id, b.run_date, b.started, b.ended, coalesce(c.jobs_complete, 0) AS jobs_complete,
+       coalesce(c.jobs_complete, 0) < coalesce(n.jobs, 0) AS is_open,
+       b.batch_id = max(b.batch_id) OVER (PARTITION BY b.phase) AS is_latest
+FROM b LEFT JOIN c USING (phase, batch_id) LEFT JOIN n USING (phase)
+"""
+
+JOB_RUN_STATS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM run_ledger),
+reg AS (SELECT DISTINCT phase, job_id, job_name FROM job_registry)
+SELECT d.phase, d.job_id, reg.job_name, count(*) AS attempts, count(DISTINCT d.batch_id) AS batches,
+       count(*) FILTER (WHERE d.status = 'ERROR') AS errors,
+       count(*) FILTER (WHERE d.status IN ('RESTART', 'RESTARTED')) AS restarts,
+       avg(epoch(d.end_tms) - epoch(d.strt_tms)) AS mean_seconds,
+       max(epoch(d.end_tms) - epoch(d.strt_tms)) AS max_seconds
+FROM d LEFT JOIN reg ON reg.phase = d.phase AND reg.job_id = d.job_id
+GROUP BY d.phase, d.job_id, reg.job_name
+"""

@@ -156,3 +156,14 @@ def late_lines(access_log: DataFrame) -> DataFrame:
         F.count(F.when(F.col("_late") > 24 * 3600, 1)).alias("late_lines"),
         (F.max("_late") / 3600.0).alias("max_lateness_hours"),
     )
+
+
+# Reference SQL (DuckDB): the file inventory, a delivery being a file name
+# with its arrival time truncated to the second.
+COLLECT_WEB_LOG_FILES_SQL = """
+WITH l AS (SELECT file_name, received_at, date_trunc('second', received_at) AS delivery FROM access_log
+           WHERE starts_with(file_name, 'weblog_') AND ends_with(file_name, '.log')),
+d AS (SELECT file_name, delivery, count(*) AS lines, min(received_at) AS arrived FROM l GROUP BY ALL)
+SELECT file_name, count(*) AS deliveries, min(arrived) AS first_received_at, arg_min(lines, delivery) AS line_count
+FROM d GROUP BY file_name
+"""
