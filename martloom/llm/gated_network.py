@@ -14,7 +14,7 @@ CLASS = 32
 
 # Steps between which errors flow back; the state itself runs on into the next window.
 WINDOW = 32
-RATE = 0.01
+RATE = 0.02
 
 Parameters = dict[str, np.ndarray]
 
@@ -96,7 +96,7 @@ def score(p: Parameters, texts: list[np.ndarray], before: int) -> np.ndarray:
         targets.append(last)
         owners.append(np.arange(n))
         waiting += n
-        if waiting > 50_000 or t + 1 == lengths[0]:
+        if waiting > 8_000 or t + 1 == lengths[0]:
             found, _ = log_likelihood(p, np.concatenate(states), np.concatenate(targets))
             np.add.at(totals, np.concatenate(owners), found)
             states, targets, owners, waiting = [], [], [], 0
@@ -139,7 +139,10 @@ class Trainer:
             grad["state"] += old.T @ d_state
             from_words.append(np.concatenate([d_gates, d_new], axis=1))
             back = d * keep + d_state @ p["state"].T
-        np.add.at(grad["input"], inputs[::-1].reshape(-1), np.concatenate(from_words))
+        words = inputs[::-1].reshape(-1)
+        order = np.argsort(words, kind="stable")
+        seen, first = np.unique(words[order], return_index=True)
+        grad["input"][seen] = np.add.reduceat(np.concatenate(from_words)[order], first)
         self.steps += 1
         size = inputs.size
         for k, g in grad.items():

@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martloom.llm import gated_network as network
@@ -28,12 +28,12 @@ from martloom.llm.text import stored
 # Words that the recurrent model knows by themselves, its two marks included.
 KNOWN_WORDS = 1024
 # Counts that every worker holds; those of all other words are joined.
-HEAD_WORDS = 200_000
+HEAD_WORDS = 100_000
 
 # One stretch of this many tokens is learned from each ``SPACING`` tokens of a text.
 STRETCH = 128
 SPACING = 1024
-LANES = 32
+LANES = 128
 ROUNDS = 2
 # Partial averages that reach the driver in a round.
 AVERAGES = 32
@@ -63,6 +63,13 @@ def count_words(docs: DataFrame, text: str) -> DataFrame:
     return docs.select(text).mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _head_limit(counts: DataFrame) -> int:
+    """The count from which on at most ``HEAD_WORDS`` words are counted."""
+    below = Window.orderBy(F.desc("n"))
+    sizes = counts.groupBy("n").agg(F.count(F.lit(1)).alias("words")).withColumn("together", F.sum("words").over(below))
+    return sizes.filter(F.col("together") <= HEAD_WORDS).agg(F.coalesce(F.min("n"), F.lit(2**62))).first()[0]
+
+
 def _numbers(known: dict[str, int], words: list[str]) -> np.ndarray:
     rare = known[RARE]
     return np.fromiter((known.get(w, rare) for w in words), np.int64, len(words))
@@ -77,10 +84,10 @@ def _train_round(docs: DataFrame, text: str, parameters: network.Parameters, kno
         trainer, segments = network.Trainer(start), []
         for batch in batches:
             for content in batch[text]:
-                ids = np.r_[numbers[END], _numbers(numbers, words_of(content))]
-                shift = len(ids) * (7 + turn * 4) % SPACING
-                for at in range(shift % max(1, len(ids) - STRETCH), len(ids) - STRETCH, SPACING):
-                    segments.append(ids[at:at + STRETCH + 1])
+                words = [END.encode(), *(content or "").encode().lower().split(), END.encode()]
+                shift = len(words) * (7 + turn * 4) % SPACING
+                for at in range(shift % max(1, len(words) - STRETCH), len(words) - STRETCH, SPACING):
+                    segments.append(_numbers(numbers, [w.decode() for w in words[at:at + STRETCH + 1]]))
                 if len(segments) >= LANES:
                     rows = np.stack(segments)
                     trainer.learn(rows[:, 1:], rows[:, 0])
@@ -120,9 +127,9 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     learned = docs.filter(training)
     counts = stored(count_words(learned, text), "word-counts")
     tokens, vocabulary = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = [(row["word"], row["n"]) for row in counts.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).collect()]
+    least = _head_limit(counts)
+    top = sorted(((row["word"], row["n"]) for row in counts.filter(F.col("n") >= least).collect()), key=lambda x: (-x[1], x[0]))
     head = dict(top)
-    least = (top[-1][1], top[-1][0]) if top else (0, "")
 
     frequent = [(w, n) for w, n in top if w != END][:KNOWN_WORDS - 2]
     rare_tokens = tokens - head.get(END, 0) - sum(n for _, n in frequent)
@@ -163,7 +170,7 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
         score, f"row long, `{key}` {kind}, n_tokens long, n_head long, head_logs double, rare_logs double, n_rare long, "
                "others array<string>, network double"), "text-scores")
     # Words beyond the head are each looked up where their counts lie; those never counted add nothing.
-    rest = counts.filter((F.col("n") < least[0]) | ((F.col("n") == least[0]) & (F.col("word") > least[1])))
+    rest = counts.filter(F.col("n") < least)
     looked_up = scored.select("row", F.explode("others").alias("word")).join(rest, "word").groupBy("row").agg(
         F.count(F.lit(1)).alias("n_more"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"))
     all_words, all_rare = float(tokens + vocabulary + 1), float(rare_tokens + rare_words + 1)
