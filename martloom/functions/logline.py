@@ -3,8 +3,9 @@
 A line is split on single spaces; a field opening with ``"`` runs to the
 next ``"`` that is followed by a space or the line end, and loses its quotes
 (an empty quoted field is NULL). One regular expression walks the fields in
-order: each match is either the first field (``^``) or a space plus the next
-field, continuing exactly where the last match ended (``\\G``).
+order: each match is a space and the field after it, continuing exactly where the
+last match ended (``\\G``); the line gets a space in front for its first field.
+Possessive repeats keep the match of a very long field off the stack.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FIELD_PATTERN = r'(?:^|\G )(?:"(?:[^"]|"(?! |\z))*"(?= |\z)|[^ ]*)'
+FIELD_PATTERN = r'\G (?:"(?:[^"]++|"(?! |\z))*+"(?= |\z)|[^ ]*+)'
 
 # English month abbreviations accepted in the bracketed time.
 MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
@@ -21,8 +22,8 @@ TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
 
 def raw_tokens(line: Column) -> Column:
-    """The fields of a line as matched, each but the first with its leading space."""
-    return F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 0)
+    """The fields of a line as matched, each with the space before it."""
+    return F.regexp_extract_all(F.concat(F.lit(" "), line), F.lit(FIELD_PATTERN), 0)
 
 
 def split_fields(line: Column) -> Column:
@@ -32,8 +33,8 @@ def split_fields(line: Column) -> Column:
     """
     tokens = raw_tokens(line)
 
-    def clean(tok: Column, i: Column) -> Column:
-        field = F.when(i > 0, F.substring(tok, 2, 1 << 30)).otherwise(tok)
+    def clean(tok: Column) -> Column:
+        field = F.substring(tok, 2, 1 << 30)
         quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
         inner = F.substring(field, F.lit(2), F.length(field) - F.lit(2))
         empty = F.lit(None).cast("string")

@@ -138,9 +138,9 @@ def report_popular_products(spark: SparkSession, src_root: str) -> DataFrame:
 
 
 def sales_by_product_country(spark: SparkSession, src_root: str) -> DataFrame:
-    """Delivered sales per product and order country, in millions."""
+    """Delivered sales per product and order country."""
     mart = build_mart(_ready(spark), src_root)
-    return reports.sales_by_product_country(mart.order_fact, mart.company, mart.customer, mart.product)
+    return reports.sales_by_product_country(mart.order_fact, mart.company, mart.customer)
 
 
 def top_products_per_country(spark: SparkSession, src_root: str) -> DataFrame:
@@ -371,7 +371,7 @@ def _mart_call(name: str, spark: SparkSession, src_root: str, *parts: str) -> Da
     from martloom.plans import analytics
     mart = build_mart(_ready(spark), src_root)
     frames = {"fact": mart.order_fact, "company": mart.company, "customer": mart.customer,
-              "product": mart.product, "history": mart.price_history,
+              "product": mart.product, "history": mart.price_history, "calendar": mart.calendar,
               "web_log": mart.web_log.fact if mart.web_log else None}
     return getattr(analytics, name)(*[frames[p] for p in parts])
 
@@ -418,7 +418,7 @@ def supplier_price_spread(spark: SparkSession, src_root: str) -> DataFrame:
 
 def sales_yoy_by_month(spark: SparkSession, src_root: str) -> DataFrame:
     """Delivered sales per month beside the same month a year earlier."""
-    return _mart_call("sales_yoy_by_month", spark, src_root, "fact")
+    return _mart_call("sales_yoy_by_month", spark, src_root, "fact", "calendar")
 
 
 def daily_web_traffic(spark: SparkSession, src_root: str) -> DataFrame:
@@ -433,7 +433,7 @@ def login_activity_by_party(spark: SparkSession, src_root: str) -> DataFrame:
 
 def shared_logins(spark: SparkSession, src_root: str) -> DataFrame:
     """Logins claimed by several dimension rows and how often their rows count."""
-    return _mart_call("shared_logins", spark, src_root, "company", "customer", "web_log")
+    return _mart_call("shared_logins", spark, src_root, "company", "customer")
 
 
 def web_sessions(spark: SparkSession, src_root: str) -> DataFrame:

@@ -6,8 +6,9 @@ position inside a partition comes from ``monotonically_increasing_id`` (whose
 low 33 bits count rows of the partition), and each partition's offset is the
 prefix sum of the partition sizes. The offset table has one row per
 partition, so broadcasting it is bounded by the partition count, not the
-data. The range exchange appears once in the plan and is reused by both
-branches, so the rows are shuffled once.
+data. The numbered rows are checkpointed once, and both the positions and the
+sizes are read from that copy: a second run of the range partitioning could draw
+other boundaries, and keys would repeat.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martloom.session import shared_dir
+
 _POSITION_BITS = 33
 
 
@@ -32,14 +35,13 @@ def assign_keys(
     ``row_number() OVER (ORDER BY order_by)``.
     """
     spark = rows.sparkSession
-    # As many ranges as the cluster has task slots, capped by the shuffle width.
-    n = partitions or max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                                 spark.sparkContext.defaultParallelism))
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared_dir(spark)
     ranged = rows.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
     numbered = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_pos",
         F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), _POSITION_BITS),
-    )
+    ).checkpoint()
     sizes = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))

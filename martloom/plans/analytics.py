@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from martloom.functions.logline import used_device
 from martloom.functions.money import exact_sum, to_cents, to_millions
+from martloom.operators.components import connected_components
 from martloom.operators.quality import order_struct
 from martloom.operators.scd import OPEN_END
 from martloom.plans.reports import delivered, login_directory, with_order_country
@@ -57,31 +58,6 @@ def company_trade_matrix(fact: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """Connected components of an undirected graph by min-label propagation.
-
-    ``edges`` has columns ``src`` and ``dst``. Every node starts labelled with
-    its own id; each round a node takes the smallest label among itself and
-    its neighbours (a grouped ``min``, combined map-side, so a hub with a
-    huge degree is never gathered in one task). Rounds stop when no label
-    changes; every round is checkpointed to the shared folder to cut lineage.
-    Returns ``(node, component)`` with the smallest node id of the component.
-    """
-    und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = und.filter(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct().checkpoint()
-    labels = und.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        offers = und.join(labels, und["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
-        new = offers.unionByName(labels).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "node").filter(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
-
-
 def company_trade_components(fact: DataFrame) -> DataFrame:
     """Trading networks: connected components of delivered company-to-company orders."""
     edges = company_trade(fact).select(F.col("buyer").alias("src"), F.col("seller").alias("dst"))
@@ -193,34 +169,29 @@ def orphan_references(spark: SparkSession, src_root: str) -> DataFrame:
 
 
 def supplier_price_spread(history: DataFrame) -> DataFrame:
-    """Per product, over open price versions: suppliers, lowest and highest price, cheapest supplier.
+    """Per product, over open versions with a price: suppliers, price range and mean, cheapest supplier.
 
-    The cheapest supplier is the lowest price, ties to the smaller company id;
-    NULL prices are not compared.
+    Of several suppliers with the lowest price, the one with the smallest company id counts.
     """
-    open_rows = history.filter((F.col("to_date") == F.lit(OPEN_END)))
-    priced = F.when(F.col("unit_price").isNotNull(), F.struct("unit_price", "cu_id"))
+    open_rows = history.filter((F.col("to_date") == F.lit(OPEN_END)) & F.col("unit_price").isNotNull())
     return open_rows.groupBy("prod_id").agg(
         F.countDistinct("cu_id").alias("suppliers"), F.min("unit_price").alias("min_price"),
-        F.max("unit_price").alias("max_price"), F.min(priced).alias("_c"),
-    ).select("prod_id", "suppliers", "min_price", "max_price", F.col("_c.cu_id").alias("cheapest_cu_id"))
+        F.max("unit_price").alias("max_price"), F.avg("unit_price").alias("mean_price"),
+        F.min(F.struct("unit_price", "cu_id"))["cu_id"].alias("cheapest_cu_id"))
 
 
-def sales_yoy_by_month(fact: DataFrame) -> DataFrame:
+def sales_yoy_by_month(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     """Delivered sales per calendar month beside the same month a year earlier.
 
     The self-join runs on the monthly totals (one row per month), not on lines.
     """
-    per = delivered(fact).groupBy(F.trunc("order_date", "month").alias("month")).agg(
-        exact_sum(F.col("total_amount")).alias("sales")
-    ).filter(F.col("month").isNotNull())
-    prev = per.select(F.add_months("month", 12).alias("month"), F.col("sales").alias("prev_sales"))
-    out = per.join(prev, "month", "left")
-    change = F.when(F.col("prev_sales") != 0, (F.col("sales") / F.col("prev_sales")).cast("double") - 1)
-    return out.select(
-        F.date_format("month", MONTH_KY).alias("month_ky"), to_cents(F.col("sales")).alias("sales"),
-        to_cents(F.col("prev_sales")).alias("prev_year_sales"), change.alias("yoy_change"),
-    )
+    days = calendar.select(F.col("id").alias("order_date")).distinct()
+    per = delivered(fact).join(days, "order_date", "left_semi").groupBy(F.trunc("order_date", "month").alias("month")).agg(
+        to_cents(exact_sum(F.col("total_amount"))).alias("sales"))
+    prev = per.select(F.add_months("month", 12).alias("month"), F.col("sales").alias("prior_sales"))
+    change = F.when(F.col("prior_sales") != 0, F.col("sales").cast("double") / F.col("prior_sales").cast("double") - 1)
+    return per.join(prev, "month", "left").select(
+        F.date_format("month", MONTH_KY).alias("month_ky"), "sales", "prior_sales", change.alias("change"))
 
 
 # ---------------------------------------------------------------- web logs
@@ -253,51 +224,39 @@ def login_activity_by_party(web_log: DataFrame, company: DataFrame, customer: Da
     return out.select("username", party.alias("party"), "log_rows", "first_seen", "last_seen", "error_rows")
 
 
-def shared_logins(company: DataFrame, customer: DataFrame, web_log: DataFrame) -> DataFrame:
-    """Logins claimed by more than one dimension row, with their log rows.
-
-    Such a login's log rows count once per claiming row in the per-country
-    counts, so ``counted_rows = log_rows * claims``.
-    """
-    directory = login_directory(company, customer).filter(F.col("login_name").isNotNull())
-    claims = directory.groupBy("login_name").agg(
-        F.count(F.lit(1)).alias("claims"), F.countDistinct("country").alias("countries"),
-        F.sort_array(F.collect_set("country")).alias("_c"),
-    ).filter(F.col("claims") > 1)
-    per_user = web_log.groupBy("username").agg(F.count(F.lit(1)).alias("log_rows"))
-    out = claims.join(per_user, F.col("login_name") == F.col("username"), "left")
-    rows = F.coalesce("log_rows", F.lit(0)).cast("long")
-    return out.select("login_name", "claims", "countries", F.concat_ws(",", "_c").alias("country_list"),
-                      rows.alias("log_rows"), (rows * F.col("claims")).alias("counted_rows"))
+def shared_logins(company: DataFrame, customer: DataFrame) -> DataFrame:
+    """Logins held by two or more dimension rows, whose log rows count once for each of them."""
+    held = [dim.select("login_name", "country", F.lit(kind).alias("kind"))
+            for dim, kind in ((company, "company"), (customer, "customer"))]
+    directory = held[0].unionByName(held[1]).filter(F.col("login_name").isNotNull())
+    return directory.groupBy("login_name").agg(
+        F.count(F.lit(1)).alias("holders"), F.count(F.when(F.col("kind") == "company", 1)).alias("companies"),
+        F.count(F.when(F.col("kind") == "customer", 1)).alias("customers"), F.countDistinct("country").alias("countries"),
+    ).filter(F.col("holders") > 1)
 
 
 def web_sessions(web_log: DataFrame, company: DataFrame, customer: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Sessions of each known login: rows separated by ``gap_minutes`` of inactivity.
+    """Sessions of each known login: a row more than ``gap_minutes`` after the last one starts a new session.
 
-    Two levels, so a login with a huge share of rows is never sessionized in
-    one task: sessions are first cut within each (login, UTC day) with
-    ``session_window``, then the day pieces (far fewer rows) are stitched
-    where the gap across midnight is shorter than the timeout.
+    Sessions are first cut within each (login, UTC hour), and the few pieces of all
+    hours are then stitched, so that a login with a huge share of the rows is never
+    put in order in one task.
     """
     known = login_directory(company, customer).select(F.col("login_name").alias("username")).distinct()
     rows = web_log.join(known, "username", "left_semi").filter(F.col("time").isNotNull())
-    gap = f"{gap_minutes} minutes"
-    pieces = rows.groupBy("username", F.to_date("time").alias("_day"), F.session_window("time", gap).alias("_w")).agg(
-        F.min("time").alias("start"), F.max("time").alias("end"), F.count(F.lit(1)).alias("hits")
-    )
-    order = Window.partitionBy("username").orderBy("start", "end")
-    gap_sec = gap_minutes * 60
-    new_session = F.when(
-        F.lag("end").over(order).isNull()
-        | ((F.unix_micros(F.col("start")) - F.unix_micros(F.lag("end").over(order))) >= gap_sec * 1_000_000), 1
-    ).otherwise(0)
-    pieces = pieces.withColumn("_new", new_session)
-    pieces = pieces.withColumn("session_no", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    return pieces.groupBy("username", "session_no").agg(
-        F.min("start").alias("session_start"), F.max("end").alias("session_end"), F.sum("hits").alias("hits")
-    ).select("username", F.col("session_no").cast("int"), "session_start", "session_end",
-             F.col("hits").cast("long"),
-             ((F.unix_micros("session_end") - F.unix_micros("session_start")) / 1e6).alias("duration_seconds"))
+    per_time = rows.groupBy("username", "time").agg(F.count(F.lit(1)).alias("hits")).withColumn(
+        "_hour", F.date_trunc("hour", "time"))
+
+    def numbered(pieces: DataFrame, within: list[str], start: str, end: str) -> DataFrame:
+        order = Window.partitionBy(*within).orderBy(start)
+        pause = F.unix_micros(F.col(start)) - F.unix_micros(F.lag(end).over(order))
+        first = F.when(pause <= gap_minutes * 60_000_000, 0).otherwise(1)
+        return pieces.withColumn("_first", first).withColumn("_session", F.sum("_first").over(order))
+
+    pieces = numbered(per_time, ["username", "_hour"], "time", "time").groupBy("username", "_hour", "_session").agg(
+        F.min("time").alias("start"), F.max("time").alias("end"), F.sum("hits").alias("hits")).drop("_session")
+    return numbered(pieces, ["username"], "start", "end").groupBy("username", "_session").agg(
+        F.min("start").alias("session_start"), F.max("end").alias("session_end"), F.sum("hits").alias("hits")).drop("_session")
 
 
 # ---------------------------------------------------------------- approximate

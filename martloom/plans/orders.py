@@ -211,7 +211,7 @@ def load_order_day(
     except Exception as exc:
         _, last = ledger.last_bookmark(phase, batch_id, job_id)
         ledger.append(phase, batch_id, job_id, job_name, "ERROR", last, run_date=day, strt_tms=started,
-                      end_tms=dt.datetime.now(), error_message=str(exc)[:2000])
+                      end_tms=dt.datetime.now(), error_message=str(exc))
         raise
     final_fact = store.read("target", "order_fact", version, schemas.ORDER_FACT)
     return OrderDay(day, final_fact, resolved, rejects, counts)

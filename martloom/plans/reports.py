@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martloom.functions.logline import used_device
-from martloom.functions.money import exact_sum, to_millions
+from martloom.functions.money import exact_sum, to_cents, to_millions
 
 DEFAULT_AS_OF = dt.date(2022, 6, 30)
 DELIVERED = "Delivered"
@@ -117,17 +117,12 @@ def with_order_country(fact: DataFrame, company: DataFrame, customer: DataFrame)
     return out.drop("_b_cu", "_b_country", "_b_do", "_c_country", "_s_cu", "_s_country")
 
 
-def sales_by_product_country(fact: DataFrame, company: DataFrame, customer: DataFrame, product: DataFrame) -> DataFrame:
-    """Delivered sales per (product, order country), in millions."""
+def sales_by_product_country(fact: DataFrame, company: DataFrame, customer: DataFrame) -> DataFrame:
+    """Delivered lines, quantity and sales per (order country, product), unknown countries as one group."""
     rows = with_order_country(delivered(fact), company, customer)
-    per = rows.groupBy("prod_id", "country").agg(exact_sum(F.col("total_amount")).alias("_sum"),
-                                                  F.count(F.lit(1)).alias("lines"))
-    prod = product.select(F.col("prod_id").alias("_p"), "description")
-    out = per.join(prod, F.col("prod_id") == F.col("_p"), "left")
-    return out.select(
-        F.col("_p").alias("prod_id"), "description", "country", "lines",
-        to_millions(F.col("_sum")).alias("total_sales_inmillion"),
-    )
+    per = rows.groupBy("country", "prod_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("qty").alias("qty"), exact_sum(F.col("total_amount")).alias("_sum"))
+    return per.select("country", "prod_id", "lines", "qty", to_cents(F.col("_sum")).alias("sales"))
 
 
 def report_popular_products(
@@ -155,14 +150,11 @@ def top_products_per_country(
     """The ``k`` best-selling products by delivered sales in each order country.
 
     Ranking runs over the (country, product) totals, one row per pair, after
-    the map-side pre-aggregation.
+    the map-side pre-aggregation. Equal sales rank by the smaller product id.
     """
-    rows = with_order_country(delivered(fact), company, customer)
-    per = rows.groupBy("country", "prod_id").agg(exact_sum(F.col("total_amount")).alias("_sum"),
-                                                  F.count(F.lit(1)).alias("lines"))
-    rank = Window.partitionBy("country").orderBy(F.col("_sum").desc_nulls_last(), F.col("prod_id").asc_nulls_last())
-    top = per.withColumn("rank", F.row_number().over(rank).cast("int")).filter(F.col("rank") <= k)
+    per = sales_by_product_country(fact, company, customer)
+    rank = Window.partitionBy("country").orderBy(F.col("sales").desc_nulls_last(), F.col("prod_id").asc_nulls_last())
+    top = per.withColumn("position", F.row_number().over(rank).cast("int")).filter(F.col("position") <= k)
     prod = product.select(F.col("prod_id").alias("_p"), "description")
     out = top.join(prod, F.col("prod_id") == F.col("_p"), "left")
-    return out.select("country", "rank", "prod_id", "description", "lines",
-                      to_millions(F.col("_sum")).alias("sales_in_million"))
+    return out.select("country", "position", "prod_id", "description", "sales")

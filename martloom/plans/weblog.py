@@ -12,13 +12,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martloom.functions.logline import log_time_text, parse_log_time, split_fields, tz_offset
 
 DEFAULT_RUN_TS = dt.datetime(2022, 7, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 FIELDS = 10
+DELIVERY_GAP_SECONDS = 60
 
 
 def is_log_file(name: F.Column) -> F.Column:
@@ -27,11 +28,24 @@ def is_log_file(name: F.Column) -> F.Column:
 
 
 def with_delivery(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("delivery", F.date_trunc("second", F.col("received_at")))
+    """Add ``delivery``, the instant at which the delivery of a line's file began.
+
+    A line that arrives more than a minute after the one before it in its file starts
+    a new delivery. Arrivals are first combined by second, so that only these are
+    put in order.
+    """
+    second = F.date_trunc("second", F.col("received_at"))
+    arrivals = rows.groupBy("file_name", second.alias("_second")).agg(
+        F.min("received_at").alias("_first"), F.max("received_at").alias("_last"))
+    order = Window.partitionBy("file_name").orderBy("_second")
+    pause = F.unix_micros("_first") - F.unix_micros(F.lag("_last").over(order))
+    starts = arrivals.withColumn("_start", F.when(pause <= DELIVERY_GAP_SECONDS * 1_000_000, None).otherwise(F.col("_first")))
+    begun = starts.select("file_name", "_second", F.last("_start", ignorenulls=True).over(order).alias("delivery"))
+    return rows.withColumn("_second", second).join(begun, ["file_name", "_second"]).drop("_second")
 
 
 def first_deliveries(access_log: DataFrame) -> DataFrame:
-    """Per log file: first delivery second, earliest instant, deliveries count."""
+    """Per log file: first delivery, earliest instant, deliveries count."""
     logs = with_delivery(access_log.filter(is_log_file(F.col("file_name"))))
     return logs.groupBy("file_name").agg(
         F.min("delivery").alias("delivery"),

@@ -12,6 +12,7 @@ import datetime as dt
 import itertools
 import threading
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,7 +72,9 @@ class LedgerLog:
         stored = StructType(list(EVENT.fields) + [StructField("event", LongType())])
         try:
             own = self.spark.read.schema(stored).parquet(self.path).drop("event")
-        except Exception:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             own = self.spark.createDataFrame([], EVENT)
         if self.base is None:
             return own

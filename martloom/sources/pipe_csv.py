@@ -10,6 +10,7 @@ Known loss: a string that is exactly ``NULL`` reads back as null.
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,7 +72,17 @@ def stage_load(spark: SparkSession, path: str, schema: StructType, stage_path: s
     """Replace a stage table with the typed content of an entity's extract files.
 
     The read fails fast, so one unreadable line fails the whole stage load.
+    Every load writes a new version, and the last complete one stays readable until then.
     """
     typed = read_extract(spark, path, schema)
-    typed.write.mode("overwrite").parquet(stage_path)
-    return spark.read.schema(schema).parquet(stage_path)
+    version = f"{stage_path}/version={int(time.time() * 1e6)}"
+    typed.write.parquet(version)
+    return spark.read.schema(schema).parquet(version)
+
+
+def read_stage(spark: SparkSession, schema: StructType, stage_path: str) -> DataFrame:
+    """The newest complete version of a stage table; versions of failed loads do not count."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{stage_path}/version=*/_SUCCESS")
+    done = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    versions = sorted(str(status.getPath().getParent()) for status in done or [])
+    return spark.read.schema(schema).parquet(versions[-1]) if versions else spark.createDataFrame([], schema)

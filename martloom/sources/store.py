@@ -38,6 +38,12 @@ class MartStore:
         marker = jvm.org.apache.hadoop.fs.Path(self.path(layer, table, version) + "/_SUCCESS")
         return marker.getFileSystem(conf).exists(marker)
 
+    def versions(self, layer: str, table: str) -> list[str]:
+        """Names of the completed snapshots, in order."""
+        marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(layer, table, "*") + "/_SUCCESS")
+        found = marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marker)
+        return sorted(status.getPath().getParent().getName() for status in found or [])
+
     def read(self, layer: str, table: str, version: str, schema: StructType | None = None) -> DataFrame:
         reader = self.spark.read
         if schema is not None:

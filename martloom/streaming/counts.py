@@ -68,10 +68,13 @@ COUNTRY_COUNTS = StructType([StructField("country", schemas.StringType()), Struc
 
 def hourly_counts(stream: DataFrame) -> DataFrame:
     """Hits per UTC hour of the recorded time; late lines still count (no watermark)."""
-    return stream.groupBy(F.date_trunc("hour", F.col("time")).alias("hour")).agg(F.count(F.lit(1)).alias("hits"))
+    return stream.groupBy(F.date_trunc("hour", F.col("time")).alias("window_start")).agg(
+        F.count(F.lit(1)).alias("hits"), F.size(F.collect_set("username")).cast("long").alias("users"),
+        F.count(F.when(F.substring("status", 1, 1).isin("4", "5"), 1)).alias("errors"))
 
 
-HOURLY_COUNTS = StructType([StructField("hour", schemas.TimestampType()), StructField("hits", LongType())])
+HOURLY_COUNTS = StructType([StructField("window_start", schemas.TimestampType()), *(
+    StructField(name, LongType()) for name in ("hits", "users", "errors"))])
 
 
 def ledger_state_stream(stream: DataFrame) -> DataFrame:

@@ -36,13 +36,10 @@ def upsert_orders_stream(
     """Apply landed order extracts day by day; return the latest fact snapshot."""
     store = MartStore(spark, work_root)
     ledger = LedgerLog(spark, f"{work_root}/ledger/events")
-    days_done: list[dt.date] = []
 
     def latest_fact() -> DataFrame:
-        for day in sorted(days_done, reverse=True):
-            if store.exists("target", "order_fact", day.isoformat()):
-                return store.read("target", "order_fact", day.isoformat(), schemas.ORDER_FACT)
-        return store.empty(schemas.ORDER_FACT)
+        days = store.versions("target", "order_fact")
+        return store.read("target", "order_fact", days[-1], schemas.ORDER_FACT) if days else store.empty(schemas.ORDER_FACT)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         days = [r[0] for r in batch.select("extract_date").distinct().orderBy("extract_date").collect()]
@@ -52,7 +49,6 @@ def upsert_orders_stream(
                 store, ledger, _day_batch(day), batch.filter(F.col("extract_date") == F.lit(day)),
                 latest_fact(), company, customer, product, day, day_run_ts(day),
             )
-            days_done.append(day)
 
     stream = spark.readStream.schema(EXTRACT).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing)
     query = (stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -39,7 +40,9 @@ def _read_partitioned(spark: SparkSession, path: str, schema: StructType) -> Dat
     full = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
     try:
         return spark.read.schema(full).parquet(path)
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
 
 
