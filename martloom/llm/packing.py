@@ -26,6 +26,8 @@ from martloom.llm.text import stored
 GROUP = 100_000
 # Sequences with at least this many free tokens are worth packing again.
 POOR_GAP = 16
+# Attempts in a row without a saving, after which a group is done.
+TRIES = 4
 
 
 def place(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -57,18 +59,29 @@ def place(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def place_all(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Place the longest pieces first, then open poorly filled sequences again while that saves any."""
-    order = np.argsort(-lengths, kind="stable")
+    """Place the longest pieces first, then pack poorly filled sequences again while that saves any.
+
+    As many well-filled ones, chosen at random, are opened with them to give new
+    combinations. The numbers of sequences saved this way stay unused.
+    """
+    order, chance = np.argsort(-lengths, kind="stable"), np.random.default_rng(0)
     numbers, offsets = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
     numbers[order], offsets[order] = place(lengths[order], capacity)
-    while True:
-        filled = np.bincount(numbers, lengths).astype(np.int64)
-        poor = order[capacity - filled[numbers[order]] >= POOR_GAP]
-        old = np.unique(numbers[poor])
-        again, starts = place(lengths[poor], capacity)
-        if not len(poor) or again.max() + 1 >= len(old):
-            return numbers, offsets
-        numbers[poor], offsets[poor] = old[again], starts
+    failed = 0
+    while failed < TRIES:
+        used = np.unique(numbers)
+        poor = capacity - np.bincount(numbers, lengths)[used] >= POOR_GAP
+        good = used[~poor]
+        opened = np.r_[used[poor], chance.choice(good, min(len(good), int(poor.sum())), replace=False)]
+        pieces = order[np.isin(numbers[order], opened)]
+        if not len(pieces):
+            break
+        again, starts = place(lengths[pieces], capacity)
+        if again.max() + 1 < len(opened):
+            numbers[pieces], offsets[pieces], failed = opened[again], starts, 0
+        else:
+            failed += 1
+    return numbers, offsets
 
 
 def pack(pieces: DataFrame, capacity: int, length: str = "length") -> DataFrame:

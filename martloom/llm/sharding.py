@@ -3,7 +3,8 @@
 Equal texts form a group and stay together as long as they take no more than half a
 shard. Groups are gathered into a bounded number of units, and each unit, largest
 first, goes to the shard where the dot product of its sizes with the room left is
-highest among those it fits into. Only the units' totals reach the driver.
+highest among those it fits into. A last step evens out the bytes. Only the units'
+totals reach the driver.
 
 Defined cases: a NULL text has no bytes and no tokens; repeated rows are dealt as often
 as they occur; an empty table gives no rows.
@@ -35,7 +36,22 @@ def choose_shards(sizes: np.ndarray, shards: int) -> np.ndarray:
         value = np.where(fits, room @ need[i], -np.inf) if fits.any() else (room - need[i]).min(1)
         chosen[i] = value.argmax()
         room[chosen[i]] -= need[i]
-    return chosen
+    return even_out(chosen, sizes[:, 0], shards)
+
+
+def even_out(chosen: np.ndarray, size: np.ndarray, shards: int) -> np.ndarray:
+    """Move items from the largest shard to the smallest while that brings their sizes closer."""
+    total = np.bincount(chosen, size, shards)
+    while True:
+        large, small = int(total.argmax()), int(total.argmin())
+        gap = total[large] - total[small]
+        own = np.flatnonzero((chosen == large) & (size > 0) & (size < gap))
+        if not len(own):
+            return chosen
+        moved = own[np.abs(size[own] - gap / 2).argmin()]
+        chosen[moved] = small
+        total[large] -= size[moved]
+        total[small] += size[moved]
 
 
 def deal(docs: DataFrame, shards: int, key: str = "doc_id", text: str = "text") -> DataFrame:
