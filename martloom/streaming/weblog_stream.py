@@ -29,7 +29,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from martloom import schemas
 from martloom.plans import weblog
 
-REGISTRY = StructType([StructField("file_name", schemas.StringType()), StructField("delivery", schemas.TimestampType())])
+REGISTRY = StructType([StructField("file_name", schemas.StringType()), StructField("reached", schemas.TimestampType())])
 
 
 class StopStream(Exception):
@@ -58,21 +58,20 @@ def process_batch(batch: DataFrame, batch_id: int, out_root: str, run_ts: dt.dat
     spark = batch.sparkSession
     files_path = f"{out_root}/files"
     prior = (_read_partitioned(spark, files_path, REGISTRY).filter(F.col("batch_id") < batch_id)
-             .select("file_name", F.col("delivery").alias("_registered"))
-             if _has_data(spark, files_path) else spark.createDataFrame([], "file_name string, _registered timestamp"))
+             if _has_data(spark, files_path) else spark.createDataFrame([], REGISTRY))
+    prior = prior.groupBy("file_name").agg(F.max("reached").alias("_reached"))
     logs = weblog.with_delivery(batch.filter(weblog.is_log_file(F.col("file_name"))))
-    earliest = logs.groupBy("file_name").agg(F.min("delivery").alias("_earliest"))
-    chosen = earliest.join(prior, "file_name", "left").select(
-        "file_name", F.coalesce("_registered", "_earliest").alias("delivery"),
-        F.col("_registered").isNull().alias("_new"),
-    )
+    earliest = logs.groupBy("file_name").agg(F.min("delivery").alias("delivery"))
+    # A first delivery may go on in a later batch; what starts after a longer pause is a copy.
+    pause = F.unix_micros("delivery") - F.unix_micros("_reached")
+    chosen = earliest.join(prior, "file_name", "left").filter(
+        F.col("_reached").isNull() | (pause <= weblog.DELIVERY_GAP_SECONDS * 1_000_000))
     lines = logs.join(chosen.select("file_name", "delivery"), ["file_name", "delivery"], "left_semi").drop("delivery")
     screened = weblog.screen_lines(lines)
     weblog.to_fact(screened, run_ts).write.mode("overwrite").parquet(f"{out_root}/fact/batch_id={batch_id}")
     weblog.to_quarantine(screened).write.mode("overwrite").parquet(f"{out_root}/quarantine/batch_id={batch_id}")
-    chosen.filter("_new").select("file_name", "delivery").write.mode("overwrite").parquet(
-        f"{files_path}/batch_id={batch_id}"
-    )
+    lines.groupBy("file_name").agg(F.max("received_at").alias("reached")).write.mode("overwrite").parquet(
+        f"{files_path}/batch_id={batch_id}")
 
 
 def ingest_web_logs_stream(

@@ -9,8 +9,9 @@ from martloom.functions.logline import split_fields
 from martloom.operators.components import connected_components
 from martloom.operators.keys import assign_keys
 from martloom.plans.analytics import supplier_price_spread, web_sessions
-from martloom.plans.weblog import considered_lines
+from martloom.plans.weblog import DEFAULT_RUN_TS, considered_lines
 from martloom.sources import pipe_csv
+from martloom.streaming.weblog_stream import process_batch
 
 
 def test_keys_are_ranks_even_when_rows_arrive_in_varying_order(spark):
@@ -67,3 +68,15 @@ def test_failed_stage_load_leaves_the_old_table(spark, tmp_path):
     with pytest.raises(Exception):
         pipe_csv.stage_load(spark, str(tmp_path / "bad"), kind, str(tmp_path / "stage"))
     assert pipe_csv.read_stage(spark, kind, str(tmp_path / "stage")).collect() == [(1, "x")]
+
+
+def test_a_delivery_split_over_two_batches_is_taken_whole_and_its_copy_is_not(spark, tmp_path):
+    at = lambda s: dt.datetime(2022, 6, 1) + dt.timedelta(seconds=s)
+    line = '1.1.1.1 - u [01/Jun/2022:00:00:00 +0000] "GET /{}" 200 5 - "agent"'
+    batches = [[("a", at(0)), ("b", at(30))], [("c", at(60)), ("a", at(900))], [("a", at(1800))]]
+    for number, rows in enumerate(batches):
+        batch = spark.createDataFrame([("weblog_1.log", line.format(x), t) for x, t in rows],
+                                      "file_name string, line string, received_at timestamp")
+        process_batch(batch, number, str(tmp_path), DEFAULT_RUN_TS)
+    taken = sum(spark.read.parquet(f"{tmp_path}/{kind}/batch_id=*").count() for kind in ("fact", "quarantine"))
+    assert taken == 3
