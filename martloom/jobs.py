@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martloom.plans import buying
 from martloom.plans import dimensions as dims
 from martloom.plans import reports
 from martloom.plans import weblog
@@ -245,23 +246,28 @@ def job_run_stats(spark: SparkSession, src_root: str) -> DataFrame:
     return ledger.run_stats(*_ledger(spark, src_root))
 
 
-def open_batch(spark: SparkSession, src_root: str, phase: str = "LOAD", run_date: dt.date = dt.date(2022, 7, 1)) -> DataFrame:
-    """Start a new batch of a phase over a working copy of the ledger's event log."""
+def open_batch(spark: SparkSession, src_root: str, phase: str = "LOAD", run_date: dt.date = dt.date(2022, 7, 1),
+               ledger_dir: str | None = None) -> DataFrame:
+    """Start a new batch of a phase on top of the given run ledger.
+
+    Events go to ``ledger_dir``, where later calls with the same folder see them.
+    Without one, each call works on its own copy of the ledger.
+    """
     from martloom.plans import ledger
     from martloom.sources.ledger_log import LedgerLog
 
     base, registry = _ledger(spark, src_root)
-    log = LedgerLog(spark, new_run_dir(spark, "ledger") + "/events", base)
+    log = LedgerLog(spark, ledger_dir or new_run_dir(spark, "ledger") + "/events", base)
     return ledger.open_batch(spark, log, registry, phase, run_date)
 
 
-def close_batch(spark: SparkSession, src_root: str, phase: str = "LOAD") -> DataFrame:
-    """Close the latest batch of a phase and report how its jobs ended."""
+def close_batch(spark: SparkSession, src_root: str, phase: str = "LOAD", ledger_dir: str | None = None) -> DataFrame:
+    """Close the latest batch of a phase and report how its jobs ended; ``ledger_dir`` as for ``open_batch``."""
     from martloom.plans import ledger
     from martloom.sources.ledger_log import LedgerLog
 
     base, registry = _ledger(spark, src_root)
-    log = LedgerLog(spark, new_run_dir(spark, "ledger") + "/events", base)
+    log = LedgerLog(spark, ledger_dir or new_run_dir(spark, "ledger") + "/events", base)
     return ledger.close_batch(spark, log, registry, phase)
 
 
@@ -487,3 +493,21 @@ def register_report_views(spark: SparkSession, src_root: str) -> DataFrame:
         )
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# ---------------------------------------------------------------- buyers and products
+
+def product_abc_classes(spark: SparkSession, src_root: str) -> DataFrame:
+    """Every sold product as A, B or C by its part in cumulative delivered sales."""
+    return buying.abc_classes(build_mart(_ready(spark), src_root).order_fact)
+
+
+def customer_cohort_retention(spark: SparkSession, src_root: str) -> DataFrame:
+    """Per month of first order, the end customers who order again in later months."""
+    return buying.cohort_retention(build_mart(_ready(spark), src_root).order_fact)
+
+
+def web_visits_to_orders(spark: SparkSession, src_root: str, days: int = 7) -> DataFrame:
+    """Per day, end customers who visited the web shop and those who ordered within ``days``."""
+    mart = build_mart(_ready(spark), src_root)
+    return buying.visits_to_orders(mart.web_log.fact, mart.customer, mart.order_fact, days)

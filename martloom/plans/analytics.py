@@ -278,10 +278,7 @@ def approx_top_devices(web_log: DataFrame, min_share: float = 0.01) -> DataFrame
     counts = web_log.groupBy(used_device(F.col("agent")).alias("used_device")).agg(
         F.count(F.lit(1)).alias("login_count")
     )
-    total = Window.partitionBy()
-    return counts.withColumn("_t", F.sum("login_count").over(total)).filter(
-        F.col("login_count") >= F.col("_t") * min_share
-    ).select("used_device", "login_count")
+    return counts.filter(F.col("login_count") >= F.lit(web_log.count()) * min_share)
 
 
 def approx_order_amount_quantiles(fact: DataFrame) -> DataFrame:

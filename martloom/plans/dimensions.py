@@ -107,9 +107,10 @@ def merge_day(
         obs,
         *[F.count(F.when(F.col(ACTION) == a, 1)).alias(a) for a in ("insert", "update", "unchanged", "absent")],
     )
-    snapshot = store.write(merged.drop(ACTION), "target", spec.table, version)
+    # The snapshot comes last: a restart takes a day that has one as finished.
     rej_obs = Observation(f"{spec.entity}_rej_{version}_{id(rejects)}")
     rej = store.write(rejects.observe(rej_obs, F.count(F.lit(1)).alias("rejected")), "rej", spec.reject_table, version)
+    snapshot = store.write(merged.drop(ACTION), "target", spec.table, version)
     counts = dict(obs.get)
     counts.update(rej_obs.get)
     return DayResult(day, snapshot, rej, accepted, counts)

@@ -6,8 +6,8 @@ Each load writes a new snapshot version per day; the next day reads it
 back. After the days, the web-log fact and the calendar are written. Every
 job is recorded in the run ledger with its status and bookmark.
 
-``build_mart`` memoizes the finished mart per (session, input folder) so
-reports over the same mart do not reload it.
+``build_mart`` keeps the finished mart per session and input folder, so that
+reports over the same mart do not reload it. New or changed extracts are loaded.
 """
 
 from __future__ import annotations
@@ -105,11 +105,6 @@ def _all_days(spark: SparkSession, src_root: str) -> list[dt.date]:
     return [r[0] for r in u.distinct().orderBy("extract_date").collect()]
 
 
-def _next_batch(ledger: LedgerLog, phase: str) -> int:
-    value = ledger.rows().filter(F.col("phase") == phase).agg(F.max("batch_id")).first()[0]
-    return int(value or 0) + 1
-
-
 def run_mart(
     spark: SparkSession,
     src_root: str,
@@ -206,23 +201,38 @@ def run_mart(
     return mart
 
 
-_MARTS: dict[tuple[str, str], Mart] = {}
+_MARTS: dict[tuple[str, str], tuple[list[tuple], Mart]] = {}
+INPUTS = ("company_extract", "customer_extract", "product_extract", "price_extract", "order_extract", "access_log")
+
+
+def input_state(spark: SparkSession, src_root: str) -> list[tuple]:
+    """Change time, bytes and number of files of every input table."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    state = []
+    for table in INPUTS:
+        path = jvm.org.apache.hadoop.fs.Path(f"{src_root.rstrip('/')}/{table}.parquet")
+        files = path.getFileSystem(conf)
+        summary = files.getContentSummary(path)
+        state.append((table, files.getFileStatus(path).getModificationTime(), summary.getLength(), summary.getFileCount()))
+    return state
 
 
 def build_mart(spark: SparkSession, src_root: str) -> Mart:
-    """The refreshed mart over ``src_root``, built once per session."""
+    """The refreshed mart over ``src_root``, built once per session and state of the inputs."""
     key = (spark.sparkContext.applicationId, src_root.rstrip("/"))
-    mart = _MARTS.get(key)
-    if mart is None:
+    state = input_state(spark, src_root)
+    seen, mart = _MARTS.get(key, (None, None))
+    if mart is None or seen != state:
         mart = run_mart(spark, src_root)
-        _MARTS[key] = mart
+        _MARTS[key] = state, mart
     return mart
 
 
 def refresh_mart(spark: SparkSession, src_root: str) -> DataFrame:
     """Run the whole refresh into a new folder; rows per written target table."""
+    state = input_state(spark, src_root)
     mart = run_mart(spark, src_root)
-    _MARTS[(spark.sparkContext.applicationId, src_root.rstrip("/"))] = mart
+    _MARTS[(spark.sparkContext.applicationId, src_root.rstrip("/"))] = state, mart
     tables = {
         "company_dim": mart.company, "customer_dim": mart.customer, "product_dim": mart.product,
         "price_history": mart.price_history, "order_fact": mart.order_fact,

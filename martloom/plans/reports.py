@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from martloom.functions.logline import used_device
 from martloom.functions.money import exact_sum, to_cents, to_millions
+from martloom.operators.keys import assign_keys
 
 DEFAULT_AS_OF = dt.date(2022, 6, 30)
 DELIVERED = "Delivered"
@@ -40,16 +41,14 @@ def report_top_devices(web_log: DataFrame, k: int = 5) -> DataFrame:
 def device_usage_all(web_log: DataFrame) -> DataFrame:
     """Every device with its count, share of all rows and dense position.
 
-    The ranking window runs over the device table (one row per device), not
-    over log rows.
+    Device texts are free-form and grow with the log, so they are ranked in
+    many tasks instead of one window.
     """
-    counts = device_counts(web_log)
-    w_all = Window.partitionBy()
-    rank = Window.orderBy(F.col("login_count").desc(), F.col("used_device").asc())
-    return counts.select(
-        "used_device", "login_count",
-        (F.col("login_count") / F.sum("login_count").over(w_all)).alias("share"),
-        F.row_number().over(rank).cast("int").alias("position"),
+    counts = device_counts(web_log).withColumn("_rarity", -F.col("login_count"))
+    ranked = assign_keys(counts, ["_rarity", "used_device"], "position")
+    return ranked.select(
+        "used_device", "login_count", (F.col("login_count") / F.lit(web_log.count())).alias("share"),
+        F.col("position").cast("int").alias("position"),
     )
 
 
