@@ -15,6 +15,7 @@ from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -49,11 +50,19 @@ SCRIPTS = [
 _STARTS = [code for code, _ in SCRIPTS]
 _WORD = regex.compile(r"\p{L}+")
 
+# Three code points fit into one integer of this many bits each; all ones stand for any letter.
+_BITS = 21
+_ANY = (1 << _BITS) - 1
+
 
 def script(word: str) -> str:
     return SCRIPTS[max(0, bisect_right(_STARTS, ord(word[0])) - 1)][1]
 
 
+def _packed(first, second, third):
+    return first << 2 * _BITS | second << _BITS | third
+
+
 @dataclass
 class LanguageModel:
     """Letter statistics: how likely each letter is after the two before it.
@@ -67,21 +76,35 @@ class LanguageModel:
     places: dict[str, int]
     scores: np.ndarray
 
+    def __post_init__(self) -> None:
+        keys = np.array([_packed(*map(ord, piece), *[_ANY] * (3 - len(piece))) for piece in self.places], np.int64)
+        order = np.argsort(keys)
+        self._keys = np.r_[keys[order], np.iinfo(np.int64).max]
+        self._rows = np.r_[np.array(list(self.places.values()), np.int64)[order], 0]
+
+    def _place(self, keys: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self._keys, keys)
+        return np.where(self._keys[at] == keys, self._rows[at], 0)
+
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log-probability of each word in each language; those of other scripts are ruled out."""
-        found, ends = [], []
-        for word in words:
-            marked = f"^^{word.lower()}$"
-            for i in range(len(marked) - 2):
-                three = marked[i:i + 3]
-                found.append(self.places.get(three) or self.places.get(three[:2], 0))
-            ends.append(len(found))
-        scores = np.add.reduceat(self.scores[found], [0, *ends[:-1]])
-        own = [script(word) for word in words]
-        for name in set(own):
+        marked = [f"^^{word.lower()}$" for word in words]
+        letters = np.frombuffer("".join(marked).encode("utf-32-le"), "<u4").astype(np.int64)
+        stops = np.cumsum([len(word) for word in marked])
+        starts = np.r_[0, stops[:-1]]
+        # The last two letters of a word begin no three of its own.
+        within = np.ones(len(letters), bool)
+        within[stops - 1] = within[stops - 2] = False
+        threes = _packed(letters[:-2], letters[1:-1], letters[2:])[within[:-2]]
+        found = self._place(threes)
+        unseen = found == 0
+        found[unseen] = self._place(threes[unseen] | _ANY)
+        scores = np.add.reduceat(self.scores[found], starts - 2 * np.arange(len(words)))
+        ranges = np.maximum(np.searchsorted(_STARTS, letters[starts + 2], side="right") - 1, 0)
+        for name in {SCRIPTS[r][1] for r in np.unique(ranges)}:
             out = [name not in used for used in self.scripts]
             if any(out) and not all(out):
-                rows = np.flatnonzero([s == name for s in own])
+                rows = np.flatnonzero(np.isin(ranges, [r for r, (_, own) in enumerate(SCRIPTS) if own == name]))
                 scores[np.ix_(rows, np.flatnonzero(out))] = scores[rows].min() - 50.0
         return scores
 
@@ -139,13 +162,16 @@ def _label(texts: list[str | None], model: LanguageModel) -> list[tuple[str, flo
     result: list[tuple[str, float, list[dict]]] = [(UNKNOWN, 0.0, [])] * len(texts)
     if not order or not model.languages:
         return result
-    known: dict[str, int] = {}
-    numbers = [known.setdefault(word, len(known)) for i in order for word in words[i]]
+    every = list(chain.from_iterable(words[i] for i in order))
+    known = {word: number for number, word in enumerate(dict.fromkeys(every))}
+    numbers = np.fromiter(map(known.get, every), np.int64, len(every))
     lengths = np.array([len(words[i]) for i in order])
+    letters = np.array([len(word) for word in known])[numbers]
     labels, at = viterbi(model.word_scores(list(known))[numbers], lengths), 0
     for i in order:
-        own, at = labels[at:at + len(words[i])], at + len(words[i])
-        weight = np.bincount(own, [len(w) for w in words[i]], len(model.languages))
+        part = slice(at, at + len(words[i]))
+        own, at = labels[part], part.stop
+        weight = np.bincount(own, letters[part], len(model.languages))
         main = int(weight.argmax())
         result[i] = (model.languages[main], float(weight[main] / weight.sum()), _stretches(texts[i], own, model.languages))
     return result
