@@ -35,7 +35,7 @@ def start(counts: np.ndarray, seed: int = 7) -> Parameters:
 
 def _gates(p: Parameters, words: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
     from_word, from_state = p["input"][words], h @ p["state"]
-    both = 1 / (1 + np.exp(-(from_word[:, :2 * HIDDEN] + from_state[:, :2 * HIDDEN])))
+    both = 0.5 + 0.5 * np.tanh(0.5 * (from_word[:, :2 * HIDDEN] + from_state[:, :2 * HIDDEN]))
     keep, reset = both[:, :HIDDEN], both[:, HIDDEN:]
     new = np.tanh(from_word[:, 2 * HIDDEN:] + reset * from_state[:, 2 * HIDDEN:])
     return keep, reset, new, from_state[:, 2 * HIDDEN:]

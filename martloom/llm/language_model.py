@@ -15,6 +15,7 @@ from __future__ import annotations
 import pickle
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -39,26 +40,29 @@ ROUNDS = 2
 AVERAGES = 32
 
 # Marks; they hold a space, which no word does.
-END, RARE = " end", " rare"
+END, RARE = b" end", b" rare"
 
 
-def words_of(text: str | None) -> list[str]:
+def words_of(text: str | None) -> list[bytes]:
     """Runs without white space, with A-Z in lower case, and the end mark."""
-    return [*(word.decode() for word in (text or "").encode().lower().split()), END]
+    return [*(text or "").encode().lower().split(), END]
 
 
 def count_words(docs: DataFrame, text: str) -> DataFrame:
     """``word`` and ``n`` over all texts, end marks included."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: Counter[str] = Counter()
+        def counted() -> pd.DataFrame:
+            return pd.DataFrame({"word": [word.decode() for word in seen], "n": list(seen.values())})
+
+        seen: Counter[bytes] = Counter()
         for batch in batches:
             for content in batch[text]:
                 seen.update(words_of(content))
                 if len(seen) > 200_000:
-                    yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
+                    yield counted()
                     seen.clear()
-        yield pd.DataFrame({"word": list(seen), "n": list(seen.values())}).astype({"word": str, "n": "int64"})
+        yield counted().astype({"word": str, "n": "int64"})
 
     return docs.select(text).mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -70,12 +74,11 @@ def _head_limit(counts: DataFrame) -> int:
     return sizes.filter(F.col("together") <= HEAD_WORDS).agg(F.coalesce(F.min("n"), F.lit(2**62))).first()[0]
 
 
-def _numbers(known: dict[str, int], words: list[str]) -> np.ndarray:
-    rare = known[RARE]
-    return np.fromiter((known.get(w, rare) for w in words), np.int64, len(words))
+def _numbers(known: dict[bytes, int], words: list[bytes], other: int) -> np.ndarray:
+    return np.fromiter(map(known.get, words, repeat(other)), np.int64, len(words))
 
 
-def _train_round(docs: DataFrame, text: str, parameters: network.Parameters, known: dict[str, int], turn: int):
+def _train_round(docs: DataFrame, text: str, parameters: network.Parameters, known: dict[bytes, int], turn: int):
     """One pass of all partitions from the same start; returns the average, weighted by steps."""
     shared = docs.sparkSession.sparkContext.broadcast((parameters, known))
 
@@ -84,10 +87,10 @@ def _train_round(docs: DataFrame, text: str, parameters: network.Parameters, kno
         trainer, segments = network.Trainer(start), []
         for batch in batches:
             for content in batch[text]:
-                words = [END.encode(), *(content or "").encode().lower().split(), END.encode()]
+                words = [END, *words_of(content)]
                 shift = len(words) * (7 + turn * 4) % SPACING
                 for at in range(shift % max(1, len(words) - STRETCH), len(words) - STRETCH, SPACING):
-                    segments.append(_numbers(numbers, [w.decode() for w in words[at:at + STRETCH + 1]]))
+                    segments.append(_numbers(numbers, words[at:at + STRETCH + 1], numbers[RARE]))
                 if len(segments) >= LANES:
                     rows = np.stack(segments)
                     trainer.learn(rows[:, 1:], rows[:, 0])
@@ -128,7 +131,8 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     counts = stored(count_words(learned, text), "word-counts")
     tokens, vocabulary = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     least = _head_limit(counts)
-    top = sorted(((row["word"], row["n"]) for row in counts.filter(F.col("n") >= least).collect()), key=lambda x: (-x[1], x[0]))
+    top = sorted(((row["word"].encode(), row["n"]) for row in counts.filter(F.col("n") >= least).collect()),
+                 key=lambda x: (-x[1], x[0]))
     head = dict(top)
 
     frequent = [(w, n) for w, n in top if w != END][:KNOWN_WORDS - 2]
@@ -141,29 +145,33 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     model = network.start(sizes)
     for turn in range(ROUNDS):
         model = _train_round(learned, text, model, known, turn)
-    shared = spark.sparkContext.broadcast((model, known, head))
+    # The last value of both arrays stands for words beyond the head.
+    places = {word: place for place, word in enumerate(head)}
+    own_number = np.array([known.get(word, known[RARE]) for word in [*head, RARE]])
+    own_log = np.log10(np.array([*head.values(), 0]) + 1.0)
+    shared = spark.sparkContext.broadcast((model, known, places, own_number, own_log))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parameters, numbers, seen = shared.value
+        parameters, known, places, own_number, own_log = shared.value
         row = TaskContext.get().partitionId() << 40
-        logs = {word: np.log10(n + 1.0) for word, n in seen.items()}
         for batch in batches:
             for at in range(0, len(batch), 2000):
                 part = batch.iloc[at:at + 2000]
                 ids, lines = [], []
                 for _, content in zip(part[key], part[text]):
                     words = words_of(content)
-                    own = _numbers(numbers, words)
-                    found = np.fromiter((logs.get(w, -1.0) for w in words), np.float64, len(words))
-                    in_head, is_rare = found >= 0, own == numbers[RARE]
+                    place = _numbers(places, words, -1)
+                    own, logs = own_number[place], own_log[place]
+                    own[-1] = known[END]
+                    beyond, is_rare = np.flatnonzero(place < 0), own == known[RARE]
                     ids.append(own)
-                    lines.append((len(words), int(in_head.sum()), found[in_head].sum(), found[in_head & is_rare].sum(),
-                                  int(is_rare.sum()), [words[i] for i in np.flatnonzero(~in_head)]))
+                    lines.append((len(words), len(words) - len(beyond), logs.sum(), logs[is_rare].sum(), int(is_rare.sum()),
+                                  [words[i].decode() for i in beyond]))
                 result = pd.DataFrame(lines, columns=["n_tokens", "n_head", "head_logs", "rare_logs", "n_rare", "others"])
                 result.insert(0, key, part[key].to_numpy())
                 result.insert(0, "row", np.arange(row, row + len(part)))
                 row += len(part)
-                yield result.assign(network=network.score(parameters, ids, numbers[END]) / np.log(10))
+                yield result.assign(network=network.score(parameters, ids, known[END]) / np.log(10))
 
     kind = docs.schema[key].dataType.simpleString()
     scored = stored(docs.select(key, text).mapInPandas(
