@@ -7,6 +7,9 @@ small softmax layers instead of one over the whole vocabulary.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from itertools import islice
+
 import numpy as np
 
 HIDDEN = 32
@@ -15,6 +18,7 @@ CLASS = 32
 # Steps between which errors flow back; the state itself runs on into the next window.
 WINDOW = 32
 RATE = 0.02
+PADDING = -1
 
 Parameters = dict[str, np.ndarray]
 
@@ -112,23 +116,45 @@ class Trainer:
         self.p = {k: v.copy() for k, v in parameters.items()}
         self.mean = {k: np.zeros_like(v) for k, v in self.p.items()}
         self.square = {k: np.zeros_like(v) for k, v in self.p.items()}
-        self.steps = 0
+        self.steps = self.words = 0
 
     def learn(self, segments: np.ndarray, before: np.ndarray) -> None:
         """Learn from equally long stretches of text, one per row, with the word before each."""
-        h = np.zeros((len(segments), HIDDEN), np.float32)
-        inputs = np.concatenate([before[:, None], segments[:, :-1]], axis=1)
-        for at in range(0, segments.shape[1], WINDOW):
-            h = self._window(inputs[:, at:at + WINDOW].T, segments[:, at:at + WINDOW].T, h)
-
-    def _window(self, inputs: np.ndarray, targets: np.ndarray, h: np.ndarray) -> np.ndarray:
+        self.learn_texts(np.concatenate([before[:, None], segments], axis=1), len(segments))
+
+    def learn_texts(self, texts: Iterable[np.ndarray], lanes: int) -> None:
+        """Learn from every word of each text but its first, which only stands before the others.
+
+        ``lanes`` texts advance side by side. Each keeps its state from window to window, and
+        when it ends the next text takes its lane; the rest of its last window is padding.
+        """
+        waiting, reading, h = iter(texts), [], np.zeros((0, HIDDEN), np.float32)
+        while True:
+            reading += [(text, 0) for text in islice((t for t in waiting if len(t) > 1), lanes - len(reading))]
+            if not reading:
+                return
+            h = np.concatenate([h, np.zeros((len(reading) - len(h), HIDDEN), np.float32)])
+            words = np.full((len(reading), WINDOW + 1), PADDING)
+            for row, (text, at) in zip(words, reading):
+                part = text[at:at + WINDOW + 1]
+                row[:len(part)] = part
+            words = words[:, :max(min(WINDOW + 1, len(text) - at) for text, at in reading)]
+            h = self._window(words[:, :-1].T, words[:, 1:].T, h, lanes * WINDOW)
+            going = [i for i, (text, at) in enumerate(reading) if at + WINDOW + 1 < len(text)]
+            reading, h = [(reading[i][0], reading[i][1] + WINDOW) for i in going], h[going]
+
+    def _window(self, inputs: np.ndarray, targets: np.ndarray, h: np.ndarray, full: int) -> np.ndarray:
+        """One step, shorter if it rests on fewer words than the ``full`` number."""
         p, grad, trace = self.p, {k: np.zeros_like(v) for k, v in self.p.items()}, []
+        # What stands for padding among the inputs gets no error, as padding only ends a row.
+        real, inputs = targets.reshape(-1) != PADDING, np.where(inputs == PADDING, 0, inputs)
         for words in inputs:
             keep, reset, new, carried = _gates(p, words, h)
             trace.append((h, keep, reset, new, carried))
             h = new + keep * (h - new)
         states = np.concatenate([*(step[0] for step in trace[1:]), h])
-        _, error = log_likelihood(p, states, targets.reshape(-1), grad)
+        error = np.zeros_like(states)
+        _, error[real] = log_likelihood(p, states[real], targets.reshape(-1)[real], grad)
         error, back, from_words = error.reshape(len(inputs), -1, HIDDEN), 0, []
         for t in range(len(inputs) - 1, -1, -1):
             old, keep, reset, new, carried = trace[t]
@@ -144,11 +170,13 @@ class Trainer:
         seen, first = np.unique(words[order], return_index=True)
         grad["input"][seen] = np.add.reduceat(np.concatenate(from_words)[order], first)
         self.steps += 1
-        size = inputs.size
+        size = int(real.sum())
+        self.words += size
+        rate = RATE * min(1.0, size / full) ** 0.5
         for k, g in grad.items():
             g /= size
             self.mean[k] += 0.1 * (g - self.mean[k])
             self.square[k] += 0.01 * (g * g - self.square[k])
             step = (self.mean[k] / (1 - 0.9 ** self.steps)) / (np.sqrt(self.square[k] / (1 - 0.99 ** self.steps)) + 1e-6)
-            p[k] -= (RATE * step).astype(np.float32)
+            p[k] -= (rate * step).astype(np.float32)
         return h

@@ -2,7 +2,7 @@
 
 Word counts over all training texts give the vocabulary and a unigram score. A
 gated recurrent model over the most frequent words is trained where the texts lie:
-every partition learns from stretches of all its texts, and the results are averaged.
+every partition learns from every word of its texts, and the results are averaged.
 A rarer word costs the model's probability of any rare word, times the word's share
 among the rare ones.
 
@@ -31,9 +31,7 @@ KNOWN_WORDS = 1024
 # Counts that every worker holds; those of all other words are joined.
 HEAD_WORDS = 100_000
 
-# One stretch of this many tokens is learned from each ``SPACING`` tokens of a text.
-STRETCH = 128
-SPACING = 1024
+# Texts that a partition learns from side by side.
 LANES = 128
 ROUNDS = 2
 # Partial averages that reach the driver in a round.
@@ -78,28 +76,17 @@ def _numbers(known: dict[bytes, int], words: list[bytes], other: int) -> np.ndar
     return np.fromiter(map(known.get, words, repeat(other)), np.int64, len(words))
 
 
-def _train_round(docs: DataFrame, text: str, parameters: network.Parameters, known: dict[bytes, int], turn: int):
-    """One pass of all partitions from the same start; returns the average, weighted by steps."""
+def _train_round(docs: DataFrame, text: str, parameters: network.Parameters, known: dict[bytes, int]):
+    """One pass of all partitions from the same start; returns the average, weighted by words."""
     shared = docs.sparkSession.sparkContext.broadcast((parameters, known))
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         start, numbers = shared.value
-        trainer, segments = network.Trainer(start), []
-        for batch in batches:
-            for content in batch[text]:
-                words = [END, *words_of(content)]
-                shift = len(words) * (7 + turn * 4) % SPACING
-                for at in range(shift % max(1, len(words) - STRETCH), len(words) - STRETCH, SPACING):
-                    segments.append(_numbers(numbers, words[at:at + STRETCH + 1], numbers[RARE]))
-                if len(segments) >= LANES:
-                    rows = np.stack(segments)
-                    trainer.learn(rows[:, 1:], rows[:, 0])
-                    segments = []
-        if segments:
-            rows = np.stack(segments)
-            trainer.learn(rows[:, 1:], rows[:, 0])
-        if trainer.steps:
-            yield pd.DataFrame({"weight": [float(trainer.steps)], "model": [pickle.dumps(trainer.p)]})
+        trainer = network.Trainer(start)
+        trainer.learn_texts((_numbers(numbers, [END, *words_of(content)], numbers[RARE])
+                             for batch in batches for content in batch[text]), LANES)
+        if trainer.words:
+            yield pd.DataFrame({"weight": [float(trainer.words)], "model": [pickle.dumps(trainer.p)]})
 
     def average(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total, weight = None, 0.0
@@ -143,8 +130,8 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     sizes = np.zeros(KNOWN_WORDS)
     sizes[:len(ranked)] = [n for _, n in ranked]
     model = network.start(sizes)
-    for turn in range(ROUNDS):
-        model = _train_round(learned, text, model, known, turn)
+    for _ in range(ROUNDS):
+        model = _train_round(learned, text, model, known)
     # The last value of both arrays stands for words beyond the head.
     places = {word: place for place, word in enumerate(head)}
     own_number = np.array([known.get(word, known[RARE]) for word in [*head, RARE]])
