@@ -74,7 +74,8 @@ bsd-2-clause | redistribution and use | redistribution and use in source and bin
 bsd-{v}-clause | bsd | (?:bsd {v} clause|{v} clause bsd)(?: license)? | 1 2 3 4
 bsd-3-clause | bsd | (?:new|modified|revised) bsd license
 bsd-2-clause | bsd | (?:simplified|freebsd) bsd license
-bsd | bsd license | (?:the )?bsd(?: style)? license
+bsd | bsd license | (?:the )?bsd license
+bsd | bsd style license | (?:the )?bsd style license
 mpl-{v} | mozilla | mozilla public license(?: version| v)? {v} | 1.0 1.1 2.0
 mpl-{v} | mpl | mpl(?: version| v)? {v} | 1.0 1.1 2.0
 mpl | mozilla | mozilla public license
@@ -159,11 +160,12 @@ json | shall be used for good | the software shall be used for good not evil
 public-domain | public domain | (?:is|are|was|placed|released|dedicated) (?:in|into|to) the public domain
 spdx-{v} | spdx license identifier | spdx license identifier {v}(?: \d+)*(?: only| or later| clause)* | mit isc apache gpl lgpl agpl bsd mpl cc unlicense zlib
 proprietary | confidential and proprietary | (?:is |are )?confidential and proprietary(?: information)?
-proprietary | proprietary license | (?:under )?(?:a |the )?(?:commercial|proprietary) license
-proprietary | may not be reproduced | may not be (?:reproduced|copied|distributed)(?: \S+){0,9} without(?: the)?(?: prior| express| written){1,3} permission
-non-commercial | non commercial use only | for(?: personal)?(?: and)? non ?commercial use only
+proprietary | proprietary license | (?:under )?(?:a |the )?proprietary license
+proprietary | commercial license | (?:under )?(?:a |the )?commercial license
+proprietary | may not be | may not be (?:reproduced|copied|distributed)(?: \S+){0,9} without(?: the)?(?: prior| express| written){1,3} permission
+non-commercial | commercial use only | for(?: personal)?(?: and)? non ?commercial use only
 non-commercial | research purposes only | for(?: academic)? research purposes only
-no-ai-training | training | may not be used (?:to train|for training)(?: \S+){0,4} (?:models?|intelligence|systems?)
+no-ai-training | may not be used | may not be used (?:to train|for training)(?: \S+){0,4} (?:models?|intelligence|systems?)
 copyright | copyright | copyright(?: c)? (?:19|20)\d\d(?: (?:19|20)\d\d)*(?: by)?(?: \S+){0,3}
 copyright | copyright | (?:is |are )?protected by copyright(?: law)?
 license-notice | license | see(?: the)? (?:accompanying )?license(?: file| txt| md)?(?: \S+){0,2} for(?: more)? details
