@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from martloom.llm.text import labelled_sample
 
-# Labelled texts that the letter statistics are fitted on, at most about this many.
+# Labelled texts of each language that its letter statistics are fitted on, at most about this many.
 SAMPLE_ROWS = 20_000
 # Most frequent words kept for each language.
 WORDS_PER_LANGUAGE = 10_000

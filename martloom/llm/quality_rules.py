@@ -18,14 +18,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martloom.llm.text import bind, labelled_sample, split_words
+from martloom.llm.text import bind, split_words
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 WINDOW = 5
 
-# References are fitted on about this many labelled texts, whatever the size of the corpus.
-REFERENCE_ROWS = 20_000
 COMMON_WORDS = 50
 MIN_CHARS_FOR_CLASSES = 400
 MIN_WORDS_FOR_COMMON = 60
@@ -61,14 +59,13 @@ def class_counts(words: Column) -> Column:
     return bind(F.array_join(words, ""), count)
 
 
-def learn_references(docs: DataFrame, text: str = "text", language: str = "lang",
-                     rows: int = REFERENCE_ROWS) -> list[LanguageReference]:
-    """One reference per language code, from about ``rows`` labelled texts.
+def learn_references(docs: DataFrame, text: str = "text", language: str = "lang") -> list[LanguageReference]:
+    """One reference per language code, from all labelled texts.
 
     Only the class totals and the ``COMMON_WORDS`` most frequent words of each
     language reach the driver; the counting is combined before each shuffle.
     """
-    labelled = labelled_sample(docs.filter(F.col(text).isNotNull()), language, text, rows).select(
+    labelled = docs.filter(F.col(text).isNotNull() & F.col(language).isNotNull()).select(
         F.col(language).alias("language"), split_words(F.col(text)).alias("words"))
     by_class = labelled.select("language", F.explode(class_counts(F.col("words"))).alias("name", "n"))
     classes = by_class.groupBy("language", "name").agg(F.sum("n").alias("n"))

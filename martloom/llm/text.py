@@ -78,11 +78,15 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
 
 
 def labelled_sample(docs: DataFrame, label: str, text: str, rows: int) -> DataFrame:
-    """About ``rows`` labelled documents, or all if there are fewer, to fit a classifier on.
+    """About ``rows`` documents of each label, or all if it has fewer, to fit a classifier on.
 
     A document is chosen by a hash of its text, so that the choice is the same on every run.
     """
     labelled = docs.filter(F.col(label).isNotNull())
-    share = rows / max(1, labelled.select(label).count())
-    return labelled if share >= 1 else labelled.filter(
-        F.pmod(F.xxhash64(F.col(text)), F.lit(1_000_000)) < int(share * 1_000_000))
+    large = labelled.groupBy(label).count().filter(F.col("count") > rows).collect()
+    if not large:
+        return labelled
+    steps = 1 << 40
+    limits = F.create_map(*[F.lit(x) for name, n in large for x in (name, steps * rows // n)])
+    return labelled.filter(F.pmod(F.xxhash64(F.col(text)), F.lit(steps)) < F.coalesce(
+        F.try_element_at(limits, F.col(label)), F.lit(steps)))
