@@ -6,11 +6,13 @@ returns one row per document, or per piece or length where it says so.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martloom.llm import decontamination, language_id, language_model, license_scan, packing, quality_rules
-from martloom.llm import secret_scan, sharding, simhash, token_counts, tokens
+from martloom.llm import product_codes, secret_scan, sharding, shingle_join, simhash, token_counts, tokens
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
@@ -105,3 +107,20 @@ def find_benchmark_passages(spark: SparkSession, src: str) -> DataFrame:
     return found.select(
         F.col("doc.doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def compress_vectors(spark: SparkSession, src: str) -> DataFrame:
+    """The code of every embedding, what it loses, and what all embeddings with its label lose together."""
+    vectors = spark.read.parquet(f"{src}/embeddings.parquet")
+    coded, codebooks = product_codes.compress(vectors, "vec_id", "embedding", keep=("label",))
+    coded = coded.select("row.*", "codes", "error")
+    by_label = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    numbers = ",".join(map(str, codebooks.ravel().tolist()))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "").alias("code"),
+        "error", "label_error", F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def join_similar_documents(spark: SparkSession, src: str) -> DataFrame:
+    """The number of word shingles of every document and the smallest id of its near copies."""
+    return shingle_join.similar_documents(documents(spark, src))
