@@ -13,7 +13,7 @@ components are compared with each other, so no link between components is lost.
 
 Defined cases: a NULL text is empty; a text without words is linked with nothing, not even
 its like; a NULL key is searched like any other but gives no component its name; repeated
-rows are kept. Shingles are compared by 64-bit hashes.
+rows are kept. Texts and shingles are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -21,13 +21,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
 
+from martloom.llm.bitmaps import bitmap_of, may_hold
 from martloom.llm.text import stored
 from martloom.operators.components import connected_components
 
@@ -39,22 +38,28 @@ SIMILAR = 90
 FREQUENT = 500_000
 # Hashes that a task gathers before it hands on those that it has seen again.
 GATHERED = 2_000_000
-# The other orders turn hashes by these odd factors among equally frequent shingles.
-TURNS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
+# Odd factors: one joins the hashes of words, the others turn shingles' hashes for further orders.
+STEP, *TURNS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 
 
 def shingles(text: str | None, size: int = SHINGLE) -> np.ndarray:
     """The sorted distinct hashes of all ``size``-word shingles, or of a shorter text as one."""
     words = (text or "").encode().lower().split()
-    if not words:
-        return np.empty(0, np.uint64)
-    whole = zip(*(words[i:] for i in range(size))) if len(words) >= size else [words]
-    return np.unique(np.fromiter((xxhash.xxh64_intdigest(b" ".join(w)) for w in whole), np.uint64))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    size = min(size, len(words))
+    joined = hashes[:len(words) - size + 1] if size else hashes
+    for i in range(1, size):
+        joined = joined * np.uint64(STEP) + hashes[i:len(words) - size + 1 + i]
+    return np.unique(joined)
 
 
 def count_repeated(docs: DataFrame, text: str) -> DataFrame:
     """``shingle`` and ``n`` for those that a task meets more than once."""
 
+    def counted(sets: list[np.ndarray]) -> pa.RecordBatch:
+        found, n = np.unique(np.concatenate(sets), return_counts=True)
+        return pa.record_batch([found[n > 1].view(np.int64), n[n > 1]], ["shingle", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
         for batch in batches:
@@ -67,10 +72,6 @@ def count_repeated(docs: DataFrame, text: str) -> DataFrame:
         if waiting:
             yield counted(waiting)
 
-    def counted(sets: list[np.ndarray]) -> pa.RecordBatch:
-        found, n = np.unique(np.concatenate(sets), return_counts=True)
-        return pa.record_batch([found[n > 1].view(np.int64), n[n > 1]], ["shingle", "n"])
-
     return docs.select(text).mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
 
 
@@ -85,95 +86,128 @@ def _most_frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return hashes.view(np.uint64)[order], n[order]
 
 
-def first_shingles(found: np.ndarray, often: np.ndarray, turn: int) -> np.ndarray:
+def _how_often(found: np.ndarray, hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    if not len(hashes):
+        return np.zeros(len(found), np.int64)
+    at = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)
+    return np.where(hashes[at] == found, counts[at], 0)
+
+
+def first_shingles(found: np.ndarray, often: np.ndarray, turn: int = 1) -> np.ndarray:
     """As many of the rarest shingles as hold one of any similar set."""
     size = len(found) + (-SIMILAR * len(found) // 100) + 1
-    with np.errstate(over="ignore"):
-        return found[np.lexsort((found * np.uint64(turn), often))[:size]]
+    return found[np.lexsort((found * np.uint64(turn), often))[:size]].view(np.int64)
 
 
-def _prefixes(docs: DataFrame, text: str, hashes: np.ndarray, counts: np.ndarray) -> DataFrame:
-    """``docs`` without the text, with the set's ``size``, its ``rare`` shingles and the first ones in each order."""
-    shared = docs.sparkSession.sparkContext.broadcast((hashes, counts))
-    kept = [c for c in docs.columns if c != text]
+def _unseen(nodes: pa.Array, seen: set[int]) -> Iterator[bool]:
+    """Whether each text is met for the first time in this task."""
+    for node in nodes.to_pylist():
+        yield node not in seen
+        seen.add(node)
+
+
+def _described(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """``id``, ``node`` and set ``size`` of all; once a task also the ``rare`` and the ``first`` shingles."""
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, counts = shared.value
+        seen: set[int] = set()
         for batch in batches:
-            rows = []
-            for content in batch.column(text):
+            sizes, rare, first = [], [], []
+            for content, new in zip(batch.column("text"), _unseen(batch.column("node"), seen)):
                 found = shingles(content.as_py())
-                often = np.zeros(len(found), np.int64)
-                if len(hashes):
-                    at = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)
-                    often = np.where(hashes[at] == found, counts[at], 0)
-                # The other orders only filter, for which half of each hash is enough.
-                others = [(first_shingles(found, often, turn) >> np.uint64(32)).astype(np.uint32).view(np.int32) for turn in TURNS]
-                rows.append((len(found), int((often == 0).sum()), first_shingles(found, often, 1).view(np.int64), *others))
-            columns = list(zip(*rows)) or [[]] * 5
-            kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32()))
-            yield pa.record_batch([*(batch.column(c) for c in kept), *map(pa.array, columns, kinds)],
-                                  [*kept, "size", "rare", "first", "second", "third"])
+                often = _how_often(found, *shared.value)
+                sizes.append(len(found))
+                rare.append(int((often == 0).sum()))
+                first.append(first_shingles(found, often) if new else None)
+            yield pa.record_batch([batch.column("id"), batch.column("node"), pa.array(sizes, pa.int64()), pa.array(rare, pa.int64()),
+                                   pa.array(first, pa.list_(pa.int64()))], ["id", "node", "size", "rare", "first"])
+
+    kind = docs.schema["id"].dataType.simpleString()
+    return docs.mapInArrow(describe, f"id {kind}, node long, size long, rare long, first array<long>")
+
+
+def _only(described: DataFrame, wanted: np.ndarray) -> DataFrame:
+    """``node``, ``rare`` and ``shingle`` for the first shingles that the bitmap may hold."""
+    shared = described.sparkSession.sparkContext.broadcast(wanted)
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != text)
-    return docs.mapInArrow(describe, f"{schema}, size long, rare long, first array<long>, second array<int>, third array<int>")
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first = batch.column("first")
+            found = first.flatten().to_numpy()
+            kept = may_hold(shared.value, found)
+            owners = np.repeat(np.arange(batch.num_rows), first.value_lengths().to_numpy())[kept]
+            yield pa.record_batch([batch.column("node").take(pa.array(owners)), batch.column("rare").take(pa.array(owners)),
+                                   pa.array(found[kept])], ["node", "rare", "shingle"])
+
+    return described.filter(F.col("first").isNotNull()).select("node", "rare", "first").mapInArrow(
+        keep, "node long, rare long, shingle long")
 
 
-@F.pandas_udf(ArrayType(LongType()))
-def _sets(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda content: shingles(content).view(np.int64))
+def _sets(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], wanted: np.ndarray) -> DataFrame:
+    """The whole ``set`` of each text that the bitmap may hold, with its first shingles in the other orders."""
+    shared = docs.sparkSession.sparkContext.broadcast((frequent, wanted))
 
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (hashes, counts), wanted = shared.value
+        seen: set[int] = set()
+        for batch in batches:
+            batch = batch.filter(pa.array(may_hold(wanted, batch.column("node").to_numpy())))
+            batch = batch.filter(pa.array(list(_unseen(batch.column("node"), seen)), pa.bool_()))
+            sets = [shingles(content.as_py()) for content in batch.column("text")]
+            often = [_how_often(found, hashes, counts) for found in sets]
+            columns = [[found.view(np.int64) for found in sets], *([first_shingles(*x, turn) for x in zip(sets, often)] for turn in TURNS)]
+            yield pa.record_batch([batch.column("node"), *(pa.array(c, pa.list_(pa.int64())) for c in columns)],
+                                  ["node", "set", "second", "third"])
 
-def _similar(pairs: DataFrame, described: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those ``pairs(src, dst)`` of nodes that pass all filters and then the exact comparison."""
+    found = docs.select("node", "text").mapInArrow(gather, "node long, set array<long>, second array<long>, third array<long>")
+    return found.groupBy("node").agg(F.first(F.struct("set", "second", "third")).alias("of"))
 
-    def with_both(pairs: DataFrame, facts: DataFrame) -> DataFrame:
-        for end in ("src", "dst"):
-            pairs = pairs.join(facts.select(F.col("node").alias(end), F.struct(*[c for c in facts.columns if c != "node"]).alias(f"of_{end}")), end)
-        return pairs
 
-    def overlap(name: str) -> Column:
-        return F.arrays_overlap(f"of_src.{name}", f"of_dst.{name}")
+def _similar(pairs: DataFrame, docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """Those ``pairs(src, dst)`` of nodes that pass the filter of every order and then the exact comparison."""
+    pairs = stored(pairs, "shingle-pairs")
+    ends = pairs.select(F.explode(F.array("src", "dst")).alias("node"))
+    sets = stored(_sets(docs, frequent, bitmap_of(ends, F.col("node"))), "shingle-sets")
+    for end in ("src", "dst"):
+        pairs = pairs.join(sets.select(F.col("node").alias(end), F.col("of").alias(f"of_{end}")), end)
 
-    least, most = F.least("of_src.size", "of_dst.size"), F.greatest("of_src.size", "of_dst.size")
-    likely = stored(with_both(pairs, described.select("node", "size", "second", "third")).filter(
-        (least * 100 >= most * SIMILAR) & overlap("second") & overlap("third")).select("src", "dst"), "shingle-pairs")
-    needed = likely.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    texts = docs.join(needed, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
-    sets = stored(texts.select("node", _sets("text").alias("set")), "shingle-sets")
-    common = F.size(F.array_intersect("of_src.set", "of_dst.set"))
-    union = F.size("of_src.set") + F.size("of_dst.set") - common
-    return with_both(likely, sets).filter(common * 100 >= union * SIMILAR).select("src", "dst")
+    def both(name: str) -> tuple[Column, Column]:
+        return F.col(f"of_src.{name}"), F.col(f"of_dst.{name}")
+
+    sizes = [F.size(s) for s in both("set")]
+    likely = pairs.filter((F.least(*sizes) * 100 >= F.greatest(*sizes) * SIMILAR)
+                          & F.arrays_overlap(*both("second")) & F.arrays_overlap(*both("third")))
+    common = F.size(F.array_intersect(*both("set")))
+    return likely.filter(common * 100 >= (sizes[0] + sizes[1] - common) * SIMILAR).select("src", "dst")
 
 
 def similar_documents(rows: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, the size of every text's shingle set, and the smallest key that links lead to."""
     # Equal texts are one node, so that copies are compared once.
-    docs = rows.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn(
-        "node", F.unhex(F.md5("text")))
-    hashes, counts = _most_frequent(stored(count_repeated(docs, "text"), "shingle-counts"))
-    described = stored(_prefixes(docs, "text", hashes, counts), "shingle-prefixes")
-    once = described.groupBy("node").agg(*[F.first(c).alias(c) for c in ("size", "second", "third")])
-
-    places = described.select("node", "rare", F.explode("first").alias("shingle"))
-    hubs = places.groupBy("shingle").agg(F.min(F.struct("rare", "node")).alias("hub"), F.min("node").alias("low"),
-                                         F.max("node").alias("high")).filter("low <> high")
-    shared = stored(places.join(hubs, "shingle").select("shingle", "node", F.col("hub.node").alias("hub")).distinct(), "shared-shingles")
-    to_hub = shared.filter("node <> hub").select(F.col("node").alias("src"), F.col("hub").alias("dst")).distinct()
-    links = stored(_similar(to_hub, once, docs), "shingle-links")
+    docs = rows.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("node", F.xxhash64("text"))
+    frequent = _most_frequent(stored(count_repeated(docs, "text"), "shingle-counts"))
+    described = stored(_described(docs, frequent), "shingle-firsts")
+
+    places = described.select("node", F.explode("first").alias("shingle"))
+    met = places.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low <> high")
+    shared = stored(_only(described, bitmap_of(met, F.col("shingle"))), "shared-shingles")
+    hubs = shared.groupBy("shingle").agg(F.min_by("node", "rare").alias("hub"))
+    to_hub = shared.join(stored(hubs, "shingle-hubs"), "shingle").filter("node <> hub")
+    placed = stored(to_hub.select("shingle", "node", "hub").distinct(), "shared-shingles")
+    links = stored(_similar(placed.select(F.col("node").alias("src"), F.col("hub").alias("dst")).distinct(), docs, frequent), "shingle-links")
+
+    # A hub has been compared with all others of its shingle; those still apart are compared with each other.
     parts = stored(connected_components(links), "shingle-parts")
-
-    placed = shared.join(parts, "node", "left").select("shingle", "node", "hub", F.coalesce("component", "node").alias("part"))
+    placed = placed.join(parts, "node", "left").select("shingle", "node", F.coalesce("component", "node").alias("part"))
     mixed = placed.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low <> high")
-    # A hub has been compared with all others of its shingle.
-    apart = stored(placed.filter("node <> hub").join(mixed.select("shingle"), "shingle").select("shingle", "node", "part"), "shingle-parts")
+    apart = stored(placed.join(mixed.select("shingle"), "shingle"), "shingles-apart")
     other = apart.select("shingle", F.col("node").alias("dst"), F.col("part").alias("dst_part"))
-    rest = apart.join(other, "shingle").filter((F.col("node") < F.col("dst")) & (F.col("part") != F.col("dst_part"))).select(
-        F.col("node").alias("src"), "dst").distinct()
-    links = links.unionByName(_similar(rest, once, docs))
-    found = stored(connected_components(links), "shingle-parts").withColumnRenamed("node", "_node")
+    rest = apart.join(other, "shingle").filter((F.col("node") < F.col("dst")) & (F.col("part") != F.col("dst_part")))
+    rest = rest.select(F.col("node").alias("src"), "dst").distinct()
+    found = stored(connected_components(links.unionByName(_similar(rest, docs, frequent))), "shingle-parts")
 
-    grouped = described.join(found, described["node"] == found["_node"], "left").select(
+    grouped = described.join(found.withColumnRenamed("node", "linked"), F.col("node") == F.col("linked"), "left").select(
         "id", "size", F.coalesce("component", "node").alias("part"))
     smallest = grouped.groupBy("part").agg(F.min("id").alias("component_id"))
     return grouped.join(smallest, "part").select(
