@@ -6,7 +6,7 @@ read once, and each occurrence is mapped back to its place in the original text.
 
 A benchmark too large for one automaton of bounded size is searched in blocks of
 items. Defined cases: a NULL or blank text has no words; an item without words is
-never found; repeated items are found together; an empty benchmark marks nothing.
+never found; one without an id is found but not named; repeated items are found together; an empty benchmark marks nothing.
 """
 
 from __future__ import annotations
@@ -56,7 +56,7 @@ def build(items: list[tuple[str, str]]) -> tuple[ahocorasick.Automaton | None, l
                 sizes[window] = len(owners)
                 owners.append(set())
                 automaton.add_word(window, (len(owners) - 1, min(WINDOW, len(words))))
-            owners[sizes[window]].add(item_id)
+            owners[sizes[window]] |= {item_id} - {None}
     if not owners:
         return None, owners
     automaton.make_automaton()
@@ -113,7 +113,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text", it
                    item_text: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Each input row as struct ``doc`` with its ``n_words``, ``n_hit``, ``items`` and ``places``."""
     items = benchmark.select(F.col(item).cast("string").alias("item"), F.col(item_text).alias("text")).filter(
-        F.col("text").isNotNull() & F.col("item").isNotNull())
+        F.col("text").isNotNull())
     blocks = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes) or 1
     chosen = F.pmod(F.xxhash64("item", "text"), F.lit(blocks))
     rows = docs.select(F.struct("*").alias("doc"), F.col(text).alias("_text"))

@@ -19,6 +19,7 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -138,14 +139,14 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     own_log = np.log10(np.array([*head.values(), 0]) + 1.0)
     shared = spark.sparkContext.broadcast((model, known, places, own_number, own_log))
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parameters, known, places, own_number, own_log = shared.value
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            for at in range(0, len(batch), 2000):
-                part = batch.iloc[at:at + 2000]
+            for at in range(0, batch.num_rows, 2000):
+                part = batch.slice(at, 2000)
                 ids, lines = [], []
-                for _, content in zip(part[key], part[text]):
+                for content in part.column("text").to_pylist():
                     words = words_of(content)
                     place = _numbers(places, words, -1)
                     own, logs = own_number[place], own_log[place]
@@ -154,14 +155,16 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
                     ids.append(own)
                     lines.append((len(words), len(words) - len(beyond), logs.sum(), logs[is_rare].sum(), int(is_rare.sum()),
                                   [words[i].decode() for i in beyond]))
-                result = pd.DataFrame(lines, columns=["n_tokens", "n_head", "head_logs", "rare_logs", "n_rare", "others"])
-                result.insert(0, key, part[key].to_numpy())
-                result.insert(0, "row", np.arange(row, row + len(part)))
-                row += len(part)
-                yield result.assign(network=network.score(parameters, ids, known[END]) / np.log(10))
+                columns = [pa.array(values, kind) for values, kind in zip(zip(*lines), (
+                    pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.list_(pa.string())))]
+                yield pa.record_batch(
+                    [pa.array(np.arange(row, row + len(lines))), part.column("id"), *columns,
+                     pa.array(network.score(parameters, ids, known[END]) / np.log(10))],
+                    ["row", key, "n_tokens", "n_head", "head_logs", "rare_logs", "n_rare", "others", "network"])
+                row += len(lines)
 
     kind = docs.schema[key].dataType.simpleString()
-    scored = stored(docs.select(key, text).mapInPandas(
+    scored = stored(docs.select(F.col(key).alias("id"), F.col(text).alias("text")).mapInArrow(
         score, f"row long, `{key}` {kind}, n_tokens long, n_head long, head_logs double, rare_logs double, n_rare long, "
                "others array<string>, network double"), "text-scores")
     # Words beyond the head are each looked up where their counts lie; those never counted add nothing.

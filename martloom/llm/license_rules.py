@@ -30,15 +30,15 @@ CC_VERSIONS = ("1 0", "2 0", "2 5", "3 0", "4 0")
 
 SIGNATURES = r"""
 agpl-3.0 | affero | gnu affero general public license(?: \S+){0,4} (?:version|v) ?3(?: 0)?
-agpl-3.0 | agpl | agpl(?: v)? ?3(?: 0)?(?: only| or later)?
+agpl-3.0 | agpl | agpl(?: ?v)? ?3(?: 0)?(?: only| or later)?
 agpl-1.0 | affero | affero general public license(?: version)? 1(?: 0)?
 agpl | affero | (?:gnu )?affero general public license
 lgpl-2.0 | library general | gnu library general public license(?: as published by(?: \S+){1,8})? (?:version|v) ?2(?: 0)?
 lgpl-2.1 | lesser general | gnu lesser general public license(?: \S+){0,9} (?:version|v) ?2 1
 lgpl-3.0 | lesser general | gnu lesser general public license(?: \S+){0,9} (?:version|v) ?3(?: 0)?
-lgpl-2.1 | lgpl | lgpl(?: v)? ?2 1(?: only| or later)?
-lgpl-3.0 | lgpl | lgpl(?: v)? ?3(?: 0)?(?: only| or later)?
-lgpl-2.0 | lgpl | lgpl(?: v)? ?2(?: 0)?(?: only| or later)?
+lgpl-2.1 | lgpl | lgpl(?: ?v)? ?2 1(?: only| or later)?
+lgpl-3.0 | lgpl | lgpl(?: ?v)? ?3(?: 0)?(?: only| or later)?
+lgpl-2.0 | lgpl | lgpl(?: ?v)? ?2(?: 0)?(?: only| or later)?
 lgpl | lesser general | (?:gnu )?lesser general public license
 lgpl | library general | (?:gnu )?library general public license
 lgpl | lgpl | (?:licensed|released|distributed|available) under(?: the)?(?: gnu)? lgpl
@@ -47,14 +47,14 @@ gpl-3.0-gcc | runtime library exception | general public license(?: \S+){0,12} g
 gpl-1.0 | general public | gnu general public license(?: \S+){0,9} (?:version|v) ?1(?: 0)?
 gpl-2.0 | general public | gnu general public license(?: \S+){0,9} (?:version|v) ?2(?: 0)?
 gpl-3.0 | general public | gnu general public license(?: \S+){0,9} (?:version|v) ?3(?: 0)?
-gpl-2.0 | gpl | (?:gnu )?gpl(?: v| version)? ?2(?: 0)?(?: only| or later)?
-gpl-3.0 | gpl | (?:gnu )?gpl(?: v| version)? ?3(?: 0)?(?: only| or later)?
+gpl-2.0 | gpl | (?:gnu )?gpl(?: ?v| version)? ?2(?: 0)?(?: only| or later)?
+gpl-3.0 | gpl | (?:gnu )?gpl(?: ?v| version)? ?3(?: 0)?(?: only| or later)?
 gpl | general public | (?:under the terms of the )?gnu general public license
 gpl | gpl | (?:licensed|released|distributed|available) under(?: the)?(?: gnu)? gpl
 gfdl-{v} | free documentation | gnu free documentation license(?: \S+){0,4} version {v} | 1.1 1.2 1.3
 gfdl | free documentation | gnu free documentation license
 gfdl | gfdl | (?:under|the)(?: the)? gfdl
-apache-{v} | apache | apache(?: software)? license(?: version| v)? {v} | 1.0 1.1 2.0
+apache-{v} | apache | apache(?: software)?(?: license)?(?: version| v)? {v} | 1.0 1.1 2.0
 apache-2.0 | apache | licensed under the apache license version 2 0 the license
 apache-2.0 | apache org | www apache org licenses license 2 0
 apache | apache | apache(?: software)? license
@@ -158,7 +158,7 @@ wtfpl | do what the | do what the f\S+ you want to public license
 beerware | beerware | (?:the )?beerware license
 json | shall be used for good | the software shall be used for good not evil
 public-domain | public domain | (?:is|are|was|placed|released|dedicated) (?:in|into|to) the public domain
-spdx-{v} | spdx license identifier | spdx license identifier {v}(?: \d+)*(?: only| or later| clause)* | mit isc apache gpl lgpl agpl bsd mpl cc unlicense zlib
+spdx-{v} | spdx license identifier | spdx license identifier {v}(?: \d+)*+(?: only| or later| clause)*+ | mit isc apache gpl lgpl agpl bsd mpl cc unlicense zlib
 proprietary | confidential and proprietary | (?:is |are )?confidential and proprietary(?: information)?
 proprietary | proprietary license | (?:under )?(?:a |the )?proprietary license
 proprietary | commercial license | (?:under )?(?:a |the )?commercial license
@@ -166,10 +166,11 @@ proprietary | may not be | may not be (?:reproduced|copied|distributed)(?: \S+){
 non-commercial | commercial use only | for(?: personal)?(?: and)? non ?commercial use only
 non-commercial | research purposes only | for(?: academic)? research purposes only
 no-ai-training | may not be used | may not be used (?:to train|for training)(?: \S+){0,4} (?:models?|intelligence|systems?)
-copyright | copyright | copyright(?: c)? (?:19|20)\d\d(?: (?:19|20)\d\d)*(?: by)?(?: \S+){0,3}
+copyright | copyright | copyright(?: c| ©)?+ (?:19|20)\d\d(?: (?:19|20)\d\d)*+(?: by)?(?: \S+){0,3}
+copyright | © | © (?:19|20)\d\d(?: (?:19|20)\d\d)*+(?: by)?(?: \S+){0,3}
 copyright | copyright | (?:is |are )?protected by copyright(?: law)?
 license-notice | license | see(?: the)? (?:accompanying )?license(?: file| txt| md)?(?: \S+){0,2} for(?: more)? details
-license-notice | license | licensed under (?:the )?(?:terms of )?
+license-notice | license | licensed under(?: the)?(?: terms of)?
 warranty | without warrant | (?:provided )?(?:as is )?without warrant(?:y|ies)(?: of any kind)?
 warranty | merchantability | implied warranties of merchantability(?: and fitness for a particular purpose)?
 warranty | fitness for a particular | fitness for a particular purpose

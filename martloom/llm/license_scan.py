@@ -15,12 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martloom.llm import license_rules
-from martloom.llm.text import bind, match_spans
+from martloom.llm.text import bind, fold, match_spans
 
 # Everything in ASCII that is neither a letter nor a digit separates words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
-FINDINGS = "array<struct<start:bigint,stop:bigint,place:int,label:string>>"
+FINDING = "struct<start:bigint,stop:bigint,place:int,label:string>"
+FINDINGS = f"array<{FINDING}>"
 
 
 def _spaces(piece: Column) -> Column:
@@ -42,15 +43,12 @@ def _resolve(findings: Column) -> Column:
     ordered = F.sort_array(F.transform(findings, lambda f: F.struct(
         f["start"], (-f["stop"]).alias("back"), f["place"], f["label"])))
 
-    def step(kept: Column, f: Column) -> Column:
-        found = F.array(F.struct(f["start"].alias("start"), (-f["back"]).alias("stop"), f["place"].alias("place"),
-                                 f["label"].alias("label")))
-        last = F.try_element_at(kept, F.lit(-1))
-        return (F.when(last.isNull() | (last["stop"] <= f["start"]), F.concat(kept, found))
-                .when((last["stop"] >= -f["back"]) | (last["place"] <= f["place"]), kept)
-                .otherwise(F.concat(F.slice(kept, F.lit(1), F.size(kept) - 1), found)))
+    def step(last: Column, f: Column) -> tuple[Column, Column, Column]:
+        found = F.struct(f["start"].alias("start"), (-f["back"]).alias("stop"), f["place"].alias("place"), f["label"].alias("label"))
+        apart = last.isNull() | (last["stop"] <= f["start"])
+        return found, apart, (last["stop"] < -f["back"]) & (last["place"] > f["place"])
 
-    return F.aggregate(ordered, F.array().cast(FINDINGS), step)
+    return fold(ordered, FINDING, step)
 
 
 def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -89,13 +89,14 @@ def pack(pieces: DataFrame, capacity: int, length: str = "length") -> DataFrame:
     pieces = stored(pieces, "pieces")
     groups = max(1, -(-pieces.count() // GROUP))
 
-    def pack_group(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = list(batches)
         if not rows:
             return
-        group = pd.concat(rows, ignore_index=True)
-        numbers, offsets = place_all(group[length].to_numpy(), capacity)
-        yield group.assign(sequence_id=numbers + (TaskContext.get().partitionId() << 40), offset=offsets)
+        group = pa.Table.from_batches(rows)
+        numbers, offsets = place_all(group.column(length).to_numpy(), capacity)
+        numbers += TaskContext.get().partitionId() << 40
+        yield from group.append_column("sequence_id", pa.array(numbers)).append_column("offset", pa.array(offsets)).to_batches()
 
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema), "sequence_id long", "offset long"])
-    return pieces.repartition(groups).mapInPandas(pack_group, schema)
+    return pieces.repartition(groups).mapInArrow(pack_group, schema)

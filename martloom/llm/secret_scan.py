@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martloom.llm.text import bind, match_spans, stored
+from martloom.llm.text import bind, fold, match_spans, stored
 from martloom.llm.trigrams import trigram_query
 
 
@@ -53,6 +53,9 @@ RULES = [
     SecretRule("url-login", r"[a-z][a-z0-9+.-]{1,20}://[^\s/:@]{1,64}:[^\s/:@]{3,64}@"),
 ]
 
+# Findings between which a text is cut before each one is.
+STRETCH = 256
+
 FINDINGS = "array<struct<start:bigint,place:int,stop:bigint,kind:string>>"
 
 
@@ -122,14 +125,25 @@ def listed(findings: Column) -> Column:
 
 def redact(text: Column, findings: Column, mark: str = "[secret]") -> Column:
     """The text with each found stretch replaced by ``mark``; overlapping stretches become one."""
-    merged = F.aggregate(findings, F.array().cast("array<struct<start:bigint,stop:bigint>>"), lambda done, f: bind(
-        F.struct(F.try_element_at(done, F.lit(-1)).alias("last")), lambda s: F.when(
-            s["last"].isNull() | (s["last"]["stop"] < f["start"]),
-            F.concat(done, F.array(F.struct(f["start"].alias("start"), f["stop"].alias("stop"))))).otherwise(F.concat(
-                F.slice(done, F.lit(1), F.size(done) - 1),
-                F.array(F.struct(s["last"]["start"].alias("start"), F.greatest(s["last"]["stop"], f["stop"]).alias("stop")))))))
-    kept = bind(merged, lambda spans: F.transform(
-        F.concat(spans, F.array(F.struct(F.length(text).cast("long").alias("start"), F.lit(None).cast("long").alias("stop")))),
-        lambda s, i: F.substring(text, (F.coalesce(F.get(spans, i - 1)["stop"], F.lit(0)) + 1).cast("int"),
-                                 (s["start"] - F.coalesce(F.get(spans, i - 1)["stop"], F.lit(0))).cast("int"))))
+    def step(last: Column, f: Column) -> tuple[Column, Column, Column]:
+        apart = last.isNull() | (last["stop"] < f["start"])
+        made = F.struct(F.when(apart, f["start"]).otherwise(last["start"]).alias("start"),
+                        F.when(apart, f["stop"]).otherwise(F.greatest(last["stop"], f["stop"])).alias("stop"))
+        return made, apart, last["stop"] < f["stop"]
+
+    def between(spans: Column) -> Column:
+        """What is left of the text, cut into stretches of many spans first, as each cut reads its string from the start."""
+        ends = F.concat(spans, F.array(F.struct((F.length(text) + 0).cast("long").alias("start"), F.lit(None).cast("long").alias("stop"))))
+        after = lambda i: F.coalesce(F.get(spans, i - 1)["stop"], F.lit(0).cast("long"))
+        cut = lambda content, start, stop: F.substring(content, (start + 1).cast("int"), (stop - start).cast("int"))
+
+        def stretch(n: Column) -> Column:
+            first, start = n * STRETCH, after(n * STRETCH)
+            own = F.slice(ends, first + 1, F.lit(STRETCH))
+            content = cut(text, start, F.element_at(own, -1)["start"])
+            return bind(content, lambda piece: F.transform(own, lambda s, i: cut(piece, after(first + i) - start, s["start"] - start)))
+
+        return F.flatten(F.transform(F.sequence(F.lit(0), F.floor(F.size(spans) / STRETCH).cast("int")), stretch))
+
+    kept = bind(fold(findings, "struct<start:bigint,stop:bigint>", step), between)
     return F.when(F.size(findings) > 0, F.array_join(kept, mark)).otherwise(text)

@@ -130,22 +130,21 @@ def linked_within(codes: np.ndarray, group: np.ndarray, most: int) -> tuple[np.n
 def _links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         if len(batch):
-            codes = np.concatenate(batch["codes"].to_list()).astype(np.int64).view(np.uint64)
-            heads = np.concatenate(batch["heads"].to_list()).astype(np.int64)
+            codes = np.concatenate(batch["codes"].to_list()).astype(np.int64)
             group = np.repeat(np.arange(len(batch)), batch["codes"].map(len))
-            a, b = linked_within(codes, group, MAX_BITS)
-            yield pd.DataFrame({"src": heads[a], "dst": heads[b]})
+            a, b = linked_within(codes.view(np.uint64), group, MAX_BITS)
+            yield pd.DataFrame({"src": codes[a], "dst": codes[b]})
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, signed ``fingerprint`` and ``component_id`` of every row.
+    """``key``, signed ``fingerprint``, ``part`` and ``component_id`` of every row.
 
-    The component is the smallest key that can be reached over links. Defined cases:
-    texts without a word share fingerprint 0; a NULL key gets its fingerprint's
-    component but is never one itself; repeated rows are kept.
+    The component is the smallest key that can be reached over links, the part one
+    fingerprint that stands for all of it. Defined cases: texts without a word share
+    fingerprint 0; a row with a NULL key links others and gets their component, which is
+    NULL if none of them has a key; repeated rows are kept.
     """
     prints = stored(docs.select(F.col(key).alias("_id"), fingerprints(F.col(text)).alias("fingerprint")), "fingerprints")
-    heads = prints.filter(F.col("_id").isNotNull()).groupBy("fingerprint").agg(F.min("_id").alias("head"))
     edges, masks = 0, []
     for width in BLOCKS:
         masks.append(((1 << width) - 1) << edges)
@@ -154,12 +153,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     keys = F.array(*[F.struct(F.lit(n).alias("left_out"), F.col("fingerprint").bitwiseAND(
         F.lit(signed(~(masks[a] | masks[b]) & ((1 << 64) - 1))).cast("long")).alias("bits"))
         for n, (a, b) in enumerate(combinations(range(len(BLOCKS)), 2))])
-    groups = heads.select("fingerprint", "head", F.explode(keys).alias("shared")).groupBy("shared").agg(
-        F.collect_list(F.struct("fingerprint", "head")).alias("members")).filter(F.size("members") > 1)
-    links = groups.select(F.col("members.fingerprint").alias("codes"), F.col("members.head").alias("heads")).mapInPandas(
-        _links, "src long, dst long")
-    found = connected_components(links.distinct())
-    labels = heads.join(found, heads["head"] == found["node"], "left").select(
-        F.col("fingerprint").alias("_print"), F.coalesce("component", "head").alias("component_id"))
-    return prints.join(labels, prints["fingerprint"] == labels["_print"], "left").select(
-        F.col("_id").alias(key), "fingerprint", "component_id")
+    groups = prints.select("fingerprint").distinct().select("fingerprint", F.explode(keys).alias("shared")).groupBy("shared").agg(
+        F.collect_list("fingerprint").alias("codes")).filter(F.size("codes") > 1)
+    found = connected_components(groups.select("codes").mapInPandas(_links, "src long, dst long").distinct())
+    placed = prints.join(found, prints["fingerprint"] == found["node"], "left").select(
+        "_id", "fingerprint", F.coalesce("component", "fingerprint").alias("part"))
+    smallest = placed.groupBy("part").agg(F.min("_id").alias("component_id"))
+    return placed.join(smallest, "part").select(F.col("_id").alias(key), "fingerprint", "part", "component_id")

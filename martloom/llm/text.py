@@ -46,6 +46,27 @@ def running_totals(values: Column) -> Column:
     return F.when(F.size(values) > 0, bind(values, join_blocks)).otherwise(F.array().cast("array<bigint>"))
 
 
+def fold(values: Column, kind: str, step: Callable[[Column, Column], tuple[Column, Column, Column]]) -> Column:
+    """A list of ``kind`` built value by value, of which each step copies a short part only.
+
+    ``step`` gets the list's last element (NULL at first) and a value. It returns the new
+    element, whether to add it, and whether it takes the last one's place instead.
+    """
+
+    def grow(made: Column, value: Column) -> Column:
+        new, add, replace = step(F.try_element_at(made, F.lit(-1)), value)
+        return (F.when(add, F.concat(made, F.array(new)))
+                .when(replace, F.concat(F.slice(made, F.lit(1), F.size(made) - 1), F.array(new))).otherwise(made))
+
+    def join(done: Column, block: Column) -> Column:
+        return F.concat(F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0))),
+                        F.aggregate(block, F.slice(done, F.lit(-1), F.lit(1)), grow))
+
+    blocks = bind(values, lambda every: F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(every) / _BLOCK).cast("int")), lambda b: F.slice(every, b * _BLOCK + 1, F.lit(_BLOCK))))
+    return F.aggregate(blocks, F.array().cast(f"array<{kind}>"), join)
+
+
 def match_spans(text: Column, pattern: Column, measure: Callable[[Column], Column]) -> Column:
     """Leftmost non-overlapping matches as ``array<struct<start, stop, match>>``.
 

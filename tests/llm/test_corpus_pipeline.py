@@ -22,3 +22,10 @@ def test_stages_drop_copies_passages_and_secrets(spark, tmp_path):
     assert hidden["text"] == f"{other} [secret]" and hidden["n_chars"] == len(hidden["text"])
     documents.write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").distinct().count() == 2
+
+
+def test_one_row_of_each_group_stays(spark, tmp_path):
+    text, other, third = (" ".join(f"{w}{i}" for i in range(40)) for w in ("word", "thing", "name"))
+    rows = [(7, text), (7, text), (None, text), (None, text), (None, other), (None, other), (3, third), (2, third), (4, "one of its own")]
+    kept = corpus_pipeline.keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path)).collect()
+    assert sorted((row["text"], row["doc_id"]) for row in kept) == sorted([(text, 7), (other, None), (third, 2), ("one of its own", 4)])
