@@ -20,9 +20,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, src: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, src: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    copies = simhash.near_duplicates(docs).filter(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(stored(copies, "copies"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near duplicates: the one with the smallest id."""
+    found = stored(simhash.near_duplicates(docs), "near-duplicates")
+    # Rows that no id of their own tells apart are few; of those left in a group, any one stays.
+    shared = stored(found.groupBy("doc_id").count().filter("count > 1 or doc_id is null").select("doc_id"), "shared-ids")
+    copies = found.filter(F.col("doc_id") != F.col("component_id")).select("doc_id").union(shared).distinct()
+    alone = docs.filter("doc_id is not null").join(stored(copies, "copies"), "doc_id", "left_anti").select(docs.columns)
+    parts = found.select(F.col("fingerprint").alias("_print"), "part", "component_id").distinct()
+    unclear = docs.join(shared, docs["doc_id"].eqNullSafe(shared["doc_id"]), "left_semi").withColumn(
+        "_print", simhash.fingerprints(F.col("text"))).join(parts, "_print")
+    return alone.unionByName(unclear.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).dropDuplicates(["part"]).select(docs.columns))
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, src: str) -> DataFrame:
