@@ -36,6 +36,9 @@ SIMILAR = 90
 
 # Shingles whose counts every worker holds; all others count as rare.
 FREQUENT = 500_000
+# One shingle in this many is counted over all documents. That is twice what a filter takes of
+# a set, so that the first shingles of most texts are certain to stand nowhere else.
+COUNTED = 5
 # Hashes that a task gathers before it hands on those that it has seen again.
 GATHERED = 2_000_000
 # Odd factors: one joins the hashes of words, the others turn shingles' hashes for further orders.
@@ -53,17 +56,41 @@ def shingles(text: str | None, size: int = SHINGLE) -> np.ndarray:
     return np.unique(joined)
 
 
-def count_repeated(docs: DataFrame, text: str) -> DataFrame:
-    """``shingle`` and ``n`` for those that a task meets more than once."""
+class Rarity:
+    """How often shingles occur, as far as every worker can hold it."""
+
+    def __init__(self, hashes: np.ndarray, counts: np.ndarray, repeated: np.ndarray):
+        self.hashes, self.counts, self.repeated = hashes, counts, repeated
+
+    def of(self, found: np.ndarray) -> np.ndarray:
+        """0 for shingles known to occur once, 1 for those not known to be frequent, and else more than their count."""
+        rank = np.where(counted_exactly(found) & ~may_hold(self.repeated, found), 0, 1)
+        rank[counted_exactly(found) & (rank == 1)] = 2
+        if len(self.hashes):
+            at = np.minimum(np.searchsorted(self.hashes, found), len(self.hashes) - 1)
+            rank = np.where(self.hashes[at] == found, self.counts[at] + 2, rank)
+        return rank
+
+
+def counted_exactly(found: np.ndarray) -> np.ndarray:
+    return found.view(np.int64) % COUNTED == 0
+
+
+def count_shingles(docs: DataFrame) -> DataFrame:
+    """``shingle`` and ``n`` for one shingle in ``COUNTED``, and for others that a task meets more than once."""
 
     def counted(sets: list[np.ndarray]) -> pa.RecordBatch:
         found, n = np.unique(np.concatenate(sets), return_counts=True)
-        return pa.record_batch([found[n > 1].view(np.int64), n[n > 1]], ["shingle", "n"])
+        kept = (n > 1) | counted_exactly(found)
+        return pa.record_batch([found[kept].view(np.int64), n[kept]], ["shingle", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
+        waiting, size, seen = [], 0, set()
         for batch in batches:
-            for content in batch.column(0):
+            for content, node in zip(batch.column("text"), batch.column("node").to_pylist()):
+                if node in seen:
+                    continue
+                seen.add(node)
                 waiting.append(shingles(content.as_py()))
                 size += len(waiting[-1])
                 if size > GATHERED:
@@ -72,56 +99,48 @@ def count_repeated(docs: DataFrame, text: str) -> DataFrame:
         if waiting:
             yield counted(waiting)
 
-    return docs.select(text).mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    found = docs.select("node", "text").mapInArrow(count, "shingle long, n long")
+    return found.groupBy("shingle").agg(F.sum("n").alias("n")).filter("n > 1")
 
 
-def _most_frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and counts of at most ``FREQUENT`` shingles, sorted by hash."""
+def learn_rarity(counts: DataFrame) -> Rarity:
+    """Counts of at most ``FREQUENT`` shingles, and a bitmap of all that were counted and occur again."""
     sizes = counts.groupBy("n").agg(F.count(F.lit(1)).alias("shingles"))
     together = sizes.withColumn("together", F.sum("shingles").over(Window.orderBy(F.desc("n"))))
     least = together.filter(F.col("together") <= FREQUENT).agg(F.coalesce(F.min("n"), F.lit(2**62))).first()[0]
     top = counts.filter(F.col("n") >= least).toArrow()
     hashes, n = (top.column(name).to_numpy() for name in ("shingle", "n"))
     order = np.argsort(hashes.view(np.uint64))
-    return hashes.view(np.uint64)[order], n[order]
-
+    return Rarity(hashes.view(np.uint64)[order], n[order], bitmap_of(counts.filter(F.col("shingle") % COUNTED == 0), F.col("shingle")))
 
-def _how_often(found: np.ndarray, hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    if not len(hashes):
-        return np.zeros(len(found), np.int64)
-    at = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)
-    return np.where(hashes[at] == found, counts[at], 0)
 
-
-def first_shingles(found: np.ndarray, often: np.ndarray, turn: int = 1) -> np.ndarray:
+def first_shingles(found: np.ndarray, ranks: np.ndarray, turn: int = 1) -> np.ndarray:
     """As many of the rarest shingles as hold one of any similar set."""
     size = len(found) + (-SIMILAR * len(found) // 100) + 1
-    return found[np.lexsort((found * np.uint64(turn), often))[:size]].view(np.int64)
-
+    return found[np.lexsort((found * np.uint64(turn), ranks))[:size]].view(np.int64)
 
-def _unseen(nodes: pa.Array, seen: set[int]) -> Iterator[bool]:
-    """Whether each text is met for the first time in this task."""
-    for node in nodes.to_pylist():
-        yield node not in seen
-        seen.add(node)
 
-
-def _described(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """``id``, ``node`` and set ``size`` of all; once a task also the ``rare`` and the ``first`` shingles."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+def _described(docs: DataFrame, rarity: Rarity) -> DataFrame:
+    """``id``, ``node`` and set ``size`` of all; once a task also the ``rare`` and the ``first`` shingles of a text."""
+    shared = docs.sparkSession.sparkContext.broadcast(rarity)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
+        size_of: dict[int, int] = {}
         for batch in batches:
-            sizes, rare, first = [], [], []
-            for content, new in zip(batch.column("text"), _unseen(batch.column("node"), seen)):
+            rare, first = [], []
+            nodes = batch.column("node").to_pylist()
+            for content, node in zip(batch.column("text"), nodes):
+                if node in size_of:
+                    rare.append(None)
+                    first.append(None)
+                    continue
                 found = shingles(content.as_py())
-                often = _how_often(found, *shared.value)
-                sizes.append(len(found))
-                rare.append(int((often == 0).sum()))
-                first.append(first_shingles(found, often) if new else None)
-            yield pa.record_batch([batch.column("id"), batch.column("node"), pa.array(sizes, pa.int64()), pa.array(rare, pa.int64()),
-                                   pa.array(first, pa.list_(pa.int64()))], ["id", "node", "size", "rare", "first"])
+                ranks = shared.value.of(found)
+                size_of[node] = len(found)
+                rare.append(int((ranks < 2).sum()))
+                first.append(first_shingles(found, ranks))
+            yield pa.record_batch([batch.column("id"), batch.column("node"), pa.array([size_of[n] for n in nodes], pa.int64()),
+                                   pa.array(rare, pa.int64()), pa.array(first, pa.list_(pa.int64()))], ["id", "node", "size", "rare", "first"])
 
     kind = docs.schema["id"].dataType.simpleString()
     return docs.mapInArrow(describe, f"id {kind}, node long, size long, rare long, first array<long>")
@@ -144,31 +163,48 @@ def _only(described: DataFrame, wanted: np.ndarray) -> DataFrame:
         keep, "node long, rare long, shingle long")
 
 
-def _sets(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], wanted: np.ndarray) -> DataFrame:
-    """The whole ``set`` of each text that the bitmap may hold, with its first shingles in the other orders."""
-    shared = docs.sparkSession.sparkContext.broadcast((frequent, wanted))
+def _sets(docs: DataFrame, rarity: Rarity, nodes: DataFrame) -> DataFrame:
+    """The whole ``set`` of each text among ``nodes`` (and of a few more), with its first shingles in the other orders."""
+    shared = docs.sparkSession.sparkContext.broadcast((rarity, bitmap_of(nodes, F.col("node"))))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (hashes, counts), wanted = shared.value
-        seen: set[int] = set()
+        (rarity, wanted), seen = shared.value, set()
         for batch in batches:
-            batch = batch.filter(pa.array(may_hold(wanted, batch.column("node").to_numpy())))
-            batch = batch.filter(pa.array(list(_unseen(batch.column("node"), seen)), pa.bool_()))
-            sets = [shingles(content.as_py()) for content in batch.column("text")]
-            often = [_how_often(found, hashes, counts) for found in sets]
-            columns = [[found.view(np.int64) for found in sets], *([first_shingles(*x, turn) for x in zip(sets, often)] for turn in TURNS)]
-            yield pa.record_batch([batch.column("node"), *(pa.array(c, pa.list_(pa.int64())) for c in columns)],
+            nodes, sets, firsts = [], [], ([], [])
+            possible = may_hold(wanted, batch.column("node").to_numpy())
+            for content, node, chosen in zip(batch.column("text"), batch.column("node").to_pylist(), possible):
+                if chosen and node not in seen:
+                    seen.add(node)
+                    nodes.append(node)
+                    found = shingles(content.as_py())
+                    ranks = rarity.of(found)
+                    sets.append(found.view(np.int64))
+                    for other, turn in zip(firsts, TURNS):
+                        other.append(first_shingles(found, ranks, turn))
+            yield pa.record_batch([pa.array(nodes, pa.int64()), *(pa.array(c, pa.list_(pa.int64())) for c in (sets, *firsts))],
                                   ["node", "set", "second", "third"])
 
     found = docs.select("node", "text").mapInArrow(gather, "node long, set array<long>, second array<long>, third array<long>")
-    return found.groupBy("node").agg(F.first(F.struct("set", "second", "third")).alias("of"))
+    return stored(found.groupBy("node").agg(F.first(F.struct("set", "second", "third")).alias("of")), "shingle-sets")
+
+
+def _with_common(sets: DataFrame) -> DataFrame:
+    """``node``, ``size`` and how many of its shingles another of these sets has too, at most."""
+    repeated = sets.select(F.explode("of.set").alias("shingle")).groupBy("shingle").count().filter("count > 1")
+    shared = sets.sparkSession.sparkContext.broadcast(bitmap_of(repeated, F.col("shingle")))
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [s.values.to_numpy() for s in batch.column("set")]
+            common = [int(may_hold(shared.value, s).sum()) for s in found]
+            yield pa.record_batch([batch.column("node"), pa.array(map(len, found), pa.int64()), pa.array(common, pa.int64())],
+                                  ["node", "size", "common"])
 
-def _similar(pairs: DataFrame, docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    return stored(sets.select("node", "of.set").mapInArrow(count, "node long, size long, common long"), "shingle-sizes")
+
+
+def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those ``pairs(src, dst)`` of nodes that pass the filter of every order and then the exact comparison."""
-    pairs = stored(pairs, "shingle-pairs")
-    ends = pairs.select(F.explode(F.array("src", "dst")).alias("node"))
-    sets = stored(_sets(docs, frequent, bitmap_of(ends, F.col("node"))), "shingle-sets")
     for end in ("src", "dst"):
         pairs = pairs.join(sets.select(F.col("node").alias(end), F.col("of").alias(f"of_{end}")), end)
 
@@ -186,26 +222,31 @@ def similar_documents(rows: DataFrame, key: str = "doc_id", text: str = "text")
     """``key``, the size of every text's shingle set, and the smallest key that links lead to."""
     # Equal texts are one node, so that copies are compared once.
     docs = rows.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("node", F.xxhash64("text"))
-    frequent = _most_frequent(stored(count_repeated(docs, "text"), "shingle-counts"))
-    described = stored(_described(docs, frequent), "shingle-firsts")
+    rarity = learn_rarity(stored(count_shingles(docs), "shingle-counts"))
+    described = stored(_described(docs, rarity), "shingle-firsts")
 
     places = described.select("node", F.explode("first").alias("shingle"))
     met = places.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low <> high")
     shared = stored(_only(described, bitmap_of(met, F.col("shingle"))), "shared-shingles")
     hubs = shared.groupBy("shingle").agg(F.min_by("node", "rare").alias("hub"))
-    to_hub = shared.join(stored(hubs, "shingle-hubs"), "shingle").filter("node <> hub")
-    placed = stored(to_hub.select("shingle", "node", "hub").distinct(), "shared-shingles")
-    links = stored(_similar(placed.select(F.col("node").alias("src"), F.col("hub").alias("dst")).distinct(), docs, frequent), "shingle-links")
+    placed = stored(shared.join(stored(hubs, "shingle-hubs"), "shingle").filter("node <> hub").distinct(), "shared-shingles")
+    pairs = stored(placed.select(F.col("node").alias("src"), F.col("hub").alias("dst")).distinct(), "shingle-pairs")
+    ends = pairs.select(F.explode(F.array("src", "dst")).alias("node"))
+    links = stored(_similar(pairs, _sets(docs, rarity, ends)), "shingle-links")
 
     # A hub has been compared with all others of its shingle; those still apart are compared with each other.
     parts = stored(connected_components(links), "shingle-parts")
     placed = placed.join(parts, "node", "left").select("shingle", "node", F.coalesce("component", "node").alias("part"))
     mixed = placed.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low <> high")
     apart = stored(placed.join(mixed.select("shingle"), "shingle"), "shingles-apart")
-    other = apart.select("shingle", F.col("node").alias("dst"), F.col("part").alias("dst_part"))
-    rest = apart.join(other, "shingle").filter((F.col("node") < F.col("dst")) & (F.col("part") != F.col("dst_part")))
-    rest = rest.select(F.col("node").alias("src"), "dst").distinct()
-    found = stored(connected_components(links.unionByName(_similar(rest, docs, frequent))), "shingle-parts")
+    sets = _sets(docs, rarity, apart)
+    # What a set has in common with any other bounds its similarity, which sets aside most copies that differ too much.
+    apart = stored(apart.join(_with_common(sets), "node"), "shingles-apart")
+    other = apart.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "part", "size", "common")])
+    enough = F.least("common", "other_common") * (100 + SIMILAR) >= (F.col("size") + F.col("other_size")) * SIMILAR
+    rest = apart.join(other, "shingle").filter((F.col("node") < F.col("other_node")) & (F.col("part") != F.col("other_part")) & enough)
+    rest = stored(rest.select(F.col("node").alias("src"), F.col("other_node").alias("dst")).distinct(), "shingle-pairs")
+    found = stored(connected_components(links.unionByName(_similar(rest, sets))), "shingle-parts")
 
     grouped = described.join(found.withColumnRenamed("node", "linked"), F.col("node") == F.col("linked"), "left").select(
         "id", "size", F.coalesce("component", "node").alias("part"))
