@@ -12,12 +12,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martloom.plans import buying
+from martloom.plans import batches, buying
 from martloom.plans import dimensions as dims
 from martloom.plans import reports
 from martloom.plans import weblog
+from martloom.plans.batches import report_mart
 from martloom.plans.calendar import build_calendar
-from martloom.plans.mart import build_mart, refresh_mart as _refresh_mart
+from martloom.plans.mart import build_mart
 from martloom.session import configure, new_run_dir
 from martloom.sources.tables import read_input
 
@@ -63,9 +64,15 @@ def quarantine_log_lines(spark: SparkSession, src_root: str) -> DataFrame:
     return build_mart(_ready(spark), src_root).web_log.quarantine
 
 
+def run_daily_batches(spark: SparkSession, src_root: str) -> DataFrame:
+    """The ledger rows that each day's extract batch and load batch leave."""
+    _ready(spark)
+    return batches.run_batches(spark, src_root, new_run_dir(spark, "batches"))[1]
+
+
 def refresh_mart(spark: SparkSession, src_root: str) -> DataFrame:
     """Run the whole refresh; one row per written target table with its row count."""
-    return _refresh_mart(_ready(spark), src_root)
+    return batches.refresh_mart(_ready(spark), src_root)
 
 
 def build_calendar_table(spark: SparkSession, src_root: str) -> DataFrame:
@@ -104,49 +111,49 @@ def late_log_lines(spark: SparkSession, src_root: str) -> DataFrame:
 
 def report_top_devices(spark: SparkSession, src_root: str) -> DataFrame:
     """Five most frequent devices in the web-log fact."""
-    return reports.report_top_devices(build_mart(_ready(spark), src_root).web_log.fact)
+    return reports.report_top_devices(report_mart(_ready(spark), src_root).web_log.fact)
 
 
 def device_usage_all(spark: SparkSession, src_root: str) -> DataFrame:
     """Every device with its count, share and position."""
-    return reports.device_usage_all(build_mart(_ready(spark), src_root).web_log.fact)
+    return reports.device_usage_all(report_mart(_ready(spark), src_root).web_log.fact)
 
 
 def report_monthly_sales_last_year(spark: SparkSession, src_root: str, as_of: dt.date = reports.DEFAULT_AS_OF) -> DataFrame:
     """Delivered sales per month of the year before ``as_of``, in millions."""
-    mart = build_mart(_ready(spark), src_root)
+    mart = report_mart(_ready(spark), src_root)
     return reports.report_monthly_sales_last_year(mart.order_fact, mart.calendar, as_of)
 
 
 def report_top_country(spark: SparkSession, src_root: str) -> DataFrame:
     """The login country with the most web-log rows."""
-    mart = build_mart(_ready(spark), src_root)
+    mart = report_mart(_ready(spark), src_root)
     return reports.report_top_country(mart.web_log.fact, mart.company, mart.customer)
 
 
 def log_rows_by_country(spark: SparkSession, src_root: str) -> DataFrame:
     """Web-log rows and users per login country, ranked."""
-    mart = build_mart(_ready(spark), src_root)
+    mart = report_mart(_ready(spark), src_root)
     per = reports.log_rows_per_country(mart.web_log.fact, mart.company, mart.customer)
     return reports.country_ranking(per).select("country", "log_rows", "distinct_users", "position")
 
 
 def report_popular_products(spark: SparkSession, src_root: str) -> DataFrame:
     """Delivered sales per product for orders in the top web-log country."""
-    mart = build_mart(_ready(spark), src_root)
+    mart = report_mart(_ready(spark), src_root)
     top = reports.report_top_country(mart.web_log.fact, mart.company, mart.customer)
     return reports.report_popular_products(mart.order_fact, mart.company, mart.customer, mart.product, top)
 
 
 def sales_by_product_country(spark: SparkSession, src_root: str) -> DataFrame:
     """Delivered sales per product and order country."""
-    mart = build_mart(_ready(spark), src_root)
+    mart = report_mart(_ready(spark), src_root)
     return reports.sales_by_product_country(mart.order_fact, mart.company, mart.customer)
 
 
 def top_products_per_country(spark: SparkSession, src_root: str) -> DataFrame:
     """The three best-selling products per order country."""
-    mart = build_mart(_ready(spark), src_root)
+    mart = report_mart(_ready(spark), src_root)
     return reports.top_products_per_country(mart.order_fact, mart.company, mart.customer, mart.product)
 
 

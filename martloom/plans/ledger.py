@@ -197,9 +197,10 @@ def open_batch(spark: SparkSession, ledger: LedgerLog, registry: DataFrame, phas
     done = rows.filter((F.col("batch_id") == latest) & (F.col("status") == "COMPLETE")).select("job_id").distinct()
     missing = reg.join(done, "job_id", "left_anti").count()
     latest_open = None if latest == 0 else missing > 0
-    ledger.append(phase, latest + 1, MARKER_JOB, "batch_marker", "STARTED", "NULL", run_date=run_date)
+    number = ledger.claim_batch(phase)
+    ledger.append(phase, number, MARKER_JOB, "batch_marker", "STARTED", "NULL", run_date=run_date)
     return spark.createDataFrame(
-        [(phase, int(latest), latest_open, int(latest) + 1, run_date)],
+        [(phase, int(latest), latest_open, number, run_date)],
         "phase string, latest_batch_id bigint, latest_open boolean, new_batch_id bigint, run_date date",
     )
 
@@ -212,13 +213,13 @@ def close_batch(spark: SparkSession, ledger: LedgerLog, registry: DataFrame, pha
     reg = registry_jobs(registry).filter((F.col("phase") == phase) & (F.col("job_id") != MARKER_JOB)).select("job_id")
     per_job = rows.filter(F.col("batch_id") == latest).groupBy("job_id").agg(
         F.max((F.col("status") == "COMPLETE").cast("int")).alias("c"),
-        F.max((F.col("status") == "ERROR").cast("int")).alias("e"),
+        F.max((F.col("status") == "ERROR").cast("int")).alias("e"), F.count(F.lit(1)).alias("n"),
     )
     j = reg.join(per_job, "job_id", "left")
     result = j.agg(
         F.count(F.when(F.col("c") == 1, 1)).alias("jobs_complete"),
-        F.count(F.when((F.col("e") == 1) & (F.col("c") == 0), 1)).alias("jobs_failed"),
-        F.count(F.when(F.col("c").isNull(), 1)).alias("jobs_missing"),
+        F.count(F.when((F.col("e") == 1) & (F.coalesce("c", F.lit(0)) == 0), 1)).alias("jobs_failed"),
+        F.count(F.when(F.col("n").isNull(), 1)).alias("jobs_missing"),
     ).select(
         F.lit(phase).alias("phase"), F.lit(latest).cast("long").alias("batch_id"),
         "jobs_complete", "jobs_failed", "jobs_missing",

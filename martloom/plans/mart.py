@@ -7,14 +7,16 @@ back. After the days, the web-log fact and the calendar are written. Every
 job is recorded in the run ledger with its status and bookmark.
 
 ``build_mart`` keeps the finished mart per session and input folder, so that
-reports over the same mart do not reload it. New or changed extracts are loaded.
+jobs over the same mart do not reload it. New or changed extracts are loaded.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -96,13 +98,70 @@ class Mart:
         return self.orders[-1].fact if self.orders else self.store.empty(schemas.ORDER_FACT)
 
 
-def _all_days(spark: SparkSession, src_root: str) -> list[dt.date]:
-    frames = [read_input(spark, src_root, t).select("extract_date")
-              for t in ("product_extract", "company_extract", "customer_extract", "price_extract", "order_extract")]
-    u = frames[0]
-    for f in frames[1:]:
-        u = u.unionByName(f)
-    return [r[0] for r in u.distinct().orderBy("extract_date").collect()]
+EXTRACT_TABLES = {"product": "product_extract", "company": "company_extract", "customer": "customer_extract",
+                  "price": "price_extract", "order": "order_extract"}
+DayRows = Callable[[str, dt.date], DataFrame]
+
+
+def all_days(spark: SparkSession, src_root: str) -> list[dt.date]:
+    frames = [read_input(spark, src_root, t).select("extract_date") for t in EXTRACT_TABLES.values()]
+    return [r[0] for r in reduce(DataFrame.unionByName, frames).distinct().orderBy("extract_date").collect()]
+
+
+def source_rows(spark: SparkSession, src_root: str) -> DayRows:
+    """The rows of an entity's extract on a day, read from the input tables."""
+    columns = {entity: spec.source_columns for entity, spec in dims.SPECS.items()}
+    columns |= {"price": prices_plan.PRICE_COLUMNS, "order": orders_plan.ORDER_COLUMNS}
+    extracts = {entity: read_input(spark, src_root, table) for entity, table in EXTRACT_TABLES.items()}
+    return lambda entity, day: rows_of_day(extracts[entity], day, columns[entity])
+
+
+def load_day(mart: Mart, rows: DayRows, day: dt.date, batch_id: int, pool: ThreadPoolExecutor,
+             stop_orders_after: str | None = None) -> None:
+    """Apply one extract day to the mart: the three dimensions side by side, then prices and orders.
+
+    What an earlier attempt finished in this store is taken as it is.
+    """
+    store, version = mart.store, day.isoformat()
+
+    def record(entity: str, status: str, bookmark: str) -> None:
+        job_id, job_name = LOAD_JOBS[entity]
+        mart.ledger.append("LOAD", batch_id, job_id, job_name, status, bookmark, run_date=day,
+                           end_tms=dt.datetime.now() if status == "COMPLETE" else None)
+
+    def dimension_day(entity: str) -> dims.DayResult:
+        spec, known = dims.SPECS[entity], mart.dim(entity)
+        if store.exists("target", spec.table, version):
+            snap = store.read("target", spec.table, version, spec.target)
+            return dims.DayResult(day, snap, store.read("rej", spec.reject_table, version),
+                                  store.read("temp", f"accepted_{entity}", version))
+        stage = store.write(rows(entity, day), "stage", spec.stage_table, version)
+        record(entity, "RUNNING", "AFTER_STG_LOAD")
+        result = dims.merge_day(store, spec, stage, known, day, dims.day_run_ts(day))
+        record(entity, "COMPLETE", "COMPLETE")
+        return result
+
+    def price_day() -> prices_plan.PriceDay:
+        if store.exists("target", "price_history", version):
+            snap = store.read("target", "price_history", version, schemas.PRICE_HISTORY)
+            return prices_plan.PriceDay(day, snap, store.read("rej", "rej_price", version), {})
+        result = prices_plan.load_price_day(store, rows("price", day), mart.price_history, mart.company, mart.product,
+                                            day, dims.day_run_ts(day))
+        record("price", "COMPLETE", "COMPLETE")
+        return result
+
+    def order_day() -> orders_plan.OrderDay:
+        return orders_plan.load_order_day(store, mart.ledger, batch_id, rows("order", day), mart.company, mart.customer,
+                                          mart.product, day, dims.day_run_ts(day), stop_after=stop_orders_after)
+
+    found = {entity: pool.submit(dimension_day, entity) for entity in ("product", "company", "customer")}
+    for entity, result in found.items():
+        mart.dims.setdefault(entity, []).append(result.result())
+    prices, orders = pool.submit(price_day), pool.submit(order_day)
+    try:
+        mart.orders.append(orders.result())
+    finally:
+        mart.prices.append(prices.result())
 
 
 def run_mart(
@@ -114,94 +173,30 @@ def run_mart(
     stop_orders: tuple[dt.date, str] | None = None,
     ledger_base: DataFrame | None = None,
 ) -> Mart:
-    """Run the whole refresh into ``work_root`` (a new shared folder by default).
+    """Load all extract days into ``work_root`` (a new shared folder by default).
 
     ``stop_orders=(day, bookmark)`` stops the order load after that step on
     that day (raising ``StopAfter``); calling again with the same
     ``work_root`` resumes from the bookmarks in its ledger.
     """
     work_root = work_root or new_run_dir(spark, "mart")
-    store = MartStore(spark, work_root)
-    ledger = LedgerLog(spark, f"{work_root}/ledger/events", ledger_base)
-    days = _all_days(spark, src_root)
-    mart = Mart(spark, store, ledger, days)
-    extracts = {e: read_input(spark, src_root, s.extract) for e, s in dims.SPECS.items()}
-    price_extract = read_input(spark, src_root, "price_extract")
-    order_extract = read_input(spark, src_root, "order_extract")
-    targets = {e: store.empty(s.target) for e, s in dims.SPECS.items()}
-    history = store.empty(schemas.PRICE_HISTORY)
-    fact = store.empty(schemas.ORDER_FACT)
-
-    def dimension_day(entity: str, day: dt.date, batch_id: int) -> dims.DayResult:
-        spec = dims.SPECS[entity]
-        version = day.isoformat()
-        if store.exists("target", spec.table, version):
-            snap = store.read("target", spec.table, version, spec.target)
-            return dims.DayResult(day, snap, store.read("rej", spec.reject_table, version),
-                                  store.read("temp", f"accepted_{entity}", version))
-        stage = store.write(rows_of_day(extracts[entity], day, spec.source_columns), "stage",
-                            spec.stage_table, version)
-        result = dims.merge_day(store, spec, stage, targets[entity], day, dims.day_run_ts(day))
-        job_id, job_name = LOAD_JOBS[entity]
-        ledger.append("LOAD", batch_id, job_id, job_name, "COMPLETE", "COMPLETE", run_date=day,
-                      end_tms=dt.datetime.now())
-        return result
-
-    def price_day(day: dt.date, batch_id: int) -> prices_plan.PriceDay:
-        version = day.isoformat()
-        if store.exists("target", "price_history", version):
-            snap = store.read("target", "price_history", version, schemas.PRICE_HISTORY)
-            return prices_plan.PriceDay(day, snap, store.read("rej", "rej_price", version), {})
-        result = prices_plan.load_price_day(
-            store, rows_of_day(price_extract, day, prices_plan.PRICE_COLUMNS), history,
-            targets["company"], targets["product"], day, dims.day_run_ts(day),
-        )
-        job_id, job_name = LOAD_JOBS["price"]
-        ledger.append("LOAD", batch_id, job_id, job_name, "COMPLETE", "COMPLETE", run_date=day,
-                      end_tms=dt.datetime.now())
-        return result
-
-    def order_day(day: dt.date, batch_id: int) -> orders_plan.OrderDay:
-        stop_step = stop_orders[1] if stop_orders and stop_orders[0] == day else None
-        return orders_plan.load_order_day(
-            store, ledger, batch_id, rows_of_day(order_extract, day, orders_plan.ORDER_COLUMNS), fact,
-            targets["company"], targets["customer"], targets["product"], day, dims.day_run_ts(day),
-            stop_after=stop_step,
-        )
-
-    # Independent loads of a day run as concurrent Spark jobs: the three
-    # dimensions together, then prices and orders (both only read them).
+    days, rows = all_days(spark, src_root), source_rows(spark, src_root)
+    mart = Mart(spark, MartStore(spark, work_root), LedgerLog(spark, f"{work_root}/ledger/events", ledger_base), days)
     with ThreadPoolExecutor(max_workers=4) as pool:
         # The web-log load depends on nothing else and runs alongside the days.
-        web_future = pool.submit(load_web_log, store, read_input(spark, src_root, "access_log")) if with_web_log else None
+        web_log = pool.submit(load_web_log, mart.store, read_input(spark, src_root, "access_log")) if with_web_log else None
         for i, day in enumerate(days):
-            batch_id = i + 1
-            futures = {e: pool.submit(dimension_day, e, day, batch_id) for e in ("product", "company", "customer")}
-            for entity, fut in futures.items():
-                result = fut.result()
-                mart.dims.setdefault(entity, []).append(result)
-                targets[entity] = result.snapshot
-            price_future = pool.submit(price_day, day, batch_id)
-            order_future = pool.submit(order_day, day, batch_id)
-            try:
-                order_result = order_future.result()
-            finally:
-                price_result = price_future.result()
-            mart.prices.append(price_result)
-            history = price_result.history
-            mart.orders.append(order_result)
-            fact = order_result.fact
-
-        if web_future is not None:
-            mart.web_log = web_future.result()
+            load_day(mart, rows, day, i + 1, pool, stop_orders[1] if stop_orders and stop_orders[0] == day else None)
+        if web_log is not None:
+            mart.web_log = web_log.result()
     if with_web_log:
         job_id, job_name = LOAD_JOBS["web_log"]
-        ledger.append("LOAD", len(days) or 1, job_id, job_name, "COMPLETE", "COMPLETE", end_tms=dt.datetime.now())
-    mart.calendar = store.write(build_calendar(spark), "target", "calendar", "current")
+        mart.ledger.append("LOAD", len(days) or 1, job_id, job_name, "COMPLETE", "COMPLETE", end_tms=dt.datetime.now())
+    mart.calendar = mart.store.write(build_calendar(spark), "target", "calendar", "current")
     return mart
 
 
-_MARTS: dict[tuple[str, str], tuple[list[tuple], Mart]] = {}
+MARTS: dict[tuple[str, ...], tuple[list[tuple], Mart]] = {}
 INPUTS = ("company_extract", "customer_extract", "product_extract", "price_extract", "order_extract", "access_log")
 
 
@@ -218,30 +213,11 @@ def input_state(spark: SparkSession, src_root: str) -> list[tuple]:
 
 
 def build_mart(spark: SparkSession, src_root: str) -> Mart:
-    """The refreshed mart over ``src_root``, built once per session and state of the inputs."""
+    """The mart over ``src_root``, built once per session and state of the inputs."""
     key = (spark.sparkContext.applicationId, src_root.rstrip("/"))
     state = input_state(spark, src_root)
-    seen, mart = _MARTS.get(key, (None, None))
+    seen, mart = MARTS.get(key, (None, None))
     if mart is None or seen != state:
         mart = run_mart(spark, src_root)
-        _MARTS[key] = state, mart
+        MARTS[key] = state, mart
     return mart
-
-
-def refresh_mart(spark: SparkSession, src_root: str) -> DataFrame:
-    """Run the whole refresh into a new folder; rows per written target table."""
-    state = input_state(spark, src_root)
-    mart = run_mart(spark, src_root)
-    _MARTS[(spark.sparkContext.applicationId, src_root.rstrip("/"))] = state, mart
-    tables = {
-        "company_dim": mart.company, "customer_dim": mart.customer, "product_dim": mart.product,
-        "price_history": mart.price_history, "order_fact": mart.order_fact,
-        "web_log_fact": mart.web_log.fact, "calendar": mart.calendar,
-    }
-    out = None
-    for name, df in tables.items():
-        part = df.groupBy().agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count"
-        )
-        out = part if out is None else out.unionByName(part)
-    return out

@@ -9,10 +9,13 @@ step                   output
 stage                  typed stage copy of the day's order lines
 resolve                resolved lines (keys, recomputed total, reason)
 reject                 the day's rejects
-update                 fact with changed known lines rewritten
-insert                 fact with unseen accepted lines appended
+update                 parts of the fact with changed known lines
+insert                 unseen accepted lines, added to the fact
 =====================  ===============================================
 
+The fact lies in parts by order number. A day reads and replaces only the parts
+that its lines belong to, and adds new lines beside them.
+
 A stopped load restarts from its last bookmark: finished steps are skipped
 because their outputs are already written, so the final fact equals an
 uninterrupted run row for row.
@@ -27,11 +30,12 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from martloom import schemas
-from martloom.operators.keys import assign_keys, max_key
+from martloom.operators.keys import assign_keys
 from martloom.operators.lookup import lookup_key, lookup_polymorphic
 from martloom.operators.quality import any_changed, rank_first_per_key
 from martloom.operators.scd import ACTION
 from martloom.sources.ledger_log import LOAD_STEPS, LedgerLog
+from martloom.sources.parts import PartedTable
 from martloom.sources.store import MartStore
 
 ORDER_COLUMNS = [f.name for f in schemas.ORDER.fields]
@@ -39,6 +43,8 @@ RESOLVED_COLUMNS = [f.name for f in schemas.RESOLVED_ORDER.fields]
 FACT_COLUMNS = [f.name for f in schemas.ORDER_FACT.fields]
 # Columns compared to detect a changed order line (everything but the keys and audit).
 COMPARED = [c for c in RESOLVED_COLUMNS if c != "order_num"]
+# Order numbers in one part of the fact, about a gigabyte of lines.
+PART_ORDERS = 5_000_000
 ORDER_JOB = ("LOAD", 6, "orders_in")
 
 
@@ -113,16 +119,23 @@ def update_fact(fact: DataFrame, accepted: DataFrame, run_ts: dt.datetime) -> Da
     return j.select(*cols, ACTION)
 
 
-def insert_fact(fact: DataFrame, accepted: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """Append accepted lines whose order number is new, keyed ``max + rank``."""
+def new_lines(fact: DataFrame, accepted: DataFrame, top_key: int, run_ts: dt.datetime) -> DataFrame:
+    """Accepted lines whose order number is not in ``fact``, keyed ``top_key + rank``."""
     ts = F.lit(run_ts).cast("timestamp_ntz")
     fresh = accepted.select(*RESOLVED_COLUMNS).join(fact.select("order_num"), "order_num", "left_anti")
-    fresh = assign_keys(fresh, ["order_num"], "order_key", max_key(fact, "order_key"))
-    fresh = fresh.select(
-        *[ts.alias(c) if c in ("rcd_insert_dt", "rcd_update_dt") else F.col(c) for c in FACT_COLUMNS],
-        F.lit("insert").alias(ACTION),
-    )
-    return fact.select(*FACT_COLUMNS, F.lit("keep").alias(ACTION)).unionByName(fresh)
+    fresh = assign_keys(fresh, ["order_num"], "order_key", top_key)
+    return fresh.select(*[ts.alias(c) if c in ("rcd_insert_dt", "rcd_update_dt") else F.col(c) for c in FACT_COLUMNS])
+
+
+def fact_table(store: MartStore) -> PartedTable:
+    """The order fact. Its states are named by extract day; those between two steps end in ``.updated``."""
+    return PartedTable(store.spark, f"{store.root}/target/order_fact", schemas.ORDER_FACT, "order_num", "order_key", PART_ORDERS)
+
+
+def latest_state(table: PartedTable, before: str | None = None) -> str | None:
+    """The state after the last finished day, or after the last one before a given day."""
+    days = [name for name in table.states() if not name.endswith(".updated") and (before is None or name < before)]
+    return days[-1] if days else None
 
 
 @dataclass
@@ -139,7 +152,6 @@ def load_order_day(
     ledger: LedgerLog,
     batch_id: int,
     day_rows: DataFrame,
-    fact: DataFrame,
     company: DataFrame,
     customer: DataFrame,
     product: DataFrame,
@@ -189,22 +201,25 @@ def load_order_day(
             mark(LOAD_STEPS[2])
         rejects = store.read("rej", "rej_orders_f", version)
         accepted = resolved.filter(F.col("reject_reason").isNull())
+        table = fact_table(store)
+        before, between = latest_state(table, version), f"{version}.updated"
+        if done < 5:
+            touched = table.touched_by(accepted)
         if done < 4:
-            obs = Observation(f"orders_upd_{version}_{id(fact)}")
-            updated = update_fact(fact, accepted, run_ts).observe(
-                obs, *[F.count(F.when(F.col(ACTION) == a, 1)).alias(a) for a in ("update", "unchanged")]
-            )
-            store.write(updated.drop(ACTION), "target", "order_fact_updated", version)
-            counts.update(obs.get)
+            updated = update_fact(table.read(before, touched), accepted, run_ts)
+            if touched.isdisjoint(entry[0] for entry in table.entries(before)):
+                counts |= {"update": 0, "unchanged": 0}
+            else:
+                obs = Observation()
+                updated = updated.observe(obs, *[F.count(F.when(F.col(ACTION) == a, 1)).alias(a) for a in ("update", "unchanged")])
+            table.change(before, between, updated, touched)
+            if "update" not in counts:
+                counts.update(obs.get)
             mark(LOAD_STEPS[3])
-        updated_fact = store.read("target", "order_fact_updated", version, schemas.ORDER_FACT)
         if done < 5:
-            obs = Observation(f"orders_ins_{version}_{id(updated_fact)}")
-            final = insert_fact(updated_fact, accepted, run_ts).observe(
-                obs, F.count(F.when(F.col(ACTION) == "insert", 1)).alias("insert")
-            )
-            store.write(final.drop(ACTION), "target", "order_fact", version)
-            counts.update(obs.get)
+            fresh = new_lines(table.read(between, touched), accepted, table.top_key(between), run_ts)
+            table.change(between, version, fresh)
+            counts["insert"] = sum(rows for _, folder, rows, _ in table.entries(version) if f"/rows/{version}/" in folder)
             mark(LOAD_STEPS[4])
     except StopAfter:
         raise
@@ -213,5 +228,4 @@ def load_order_day(
         ledger.append(phase, batch_id, job_id, job_name, "ERROR", last, run_date=day, strt_tms=started,
                       end_tms=dt.datetime.now(), error_message=str(exc))
         raise
-    final_fact = store.read("target", "order_fact", version, schemas.ORDER_FACT)
-    return OrderDay(day, final_fact, resolved, rejects, counts)
+    return OrderDay(day, table.read(version), resolved, rejects, counts)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from martloom import schemas
 from martloom.schemas import StructField, StructType
+from martloom.sources.files import create_new
 from pyspark.sql.types import LongType
 
 EVENT = StructType(list(schemas.RUN_LEDGER.fields) + [StructField("event_seq", LongType())])
@@ -44,8 +45,17 @@ class LedgerLog:
         self.path = path.rstrip("/")
         self.base = base
 
-    def append(
-        self,
+    def append(self, *row, **named) -> None:
+        """Add one event; the arguments are those of ``event``."""
+        self.append_all([self.event(*row, **named)])
+
+    def append_all(self, rows: list[tuple]) -> None:
+        """Add several events with one write."""
+        # One folder per write: concurrent jobs never share an output folder.
+        self.spark.createDataFrame(rows, EVENT).coalesce(1).write.mode("overwrite").parquet(f"{self.path}/event={rows[0][-1]}")
+
+    @staticmethod
+    def event(
         phase: str,
         batch_id: int,
         job_id: int,
@@ -57,16 +67,12 @@ class LedgerLog:
         end_tms: dt.datetime | None = None,
         error_message: str | None = None,
         logfile: str | None = None,
-    ) -> None:
+    ) -> tuple:
         now = dt.datetime.now()
-        row = (
+        return (
             batch_id, job_id, job_name, run_date or now.date(), strt_tms or now, end_tms, status,
             error_message, bookmark, logfile, phase, _next_seq(now),
         )
-        # One folder per event: concurrent jobs never share an output folder.
-        self.spark.createDataFrame([row], EVENT).coalesce(1).write.mode("overwrite").parquet(
-            f"{self.path}/event={row[-1]}"
-        )
 
     def events(self) -> DataFrame:
         stored = StructType(list(EVENT.fields) + [StructField("event", LongType())])
@@ -84,6 +90,18 @@ class LedgerLog:
         """Ledger rows in the declared schema."""
         return self.events().select(*LEDGER_COLUMNS)
 
+    def current(self) -> DataFrame:
+        """The latest row of every job in every batch."""
+        order = F.struct(F.col("event_seq"), F.col("strt_tms"), F.struct(*LEDGER_COLUMNS).alias("row"))
+        return self.events().groupBy("phase", "batch_id", "job_id").agg(F.max(order).alias("last")).select("last.row.*")
+
+    def claim_batch(self, phase: str) -> int:
+        """The next batch id of a phase. Of several that ask at once, each gets an id of its own."""
+        number = 1 + (self.events().filter(F.col("phase") == phase).agg(F.max("batch_id")).first()[0] or 0)
+        while not create_new(self.spark, f"{self.path}-claims/{phase}-{number}"):
+            number += 1
+        return number
+
     def last_bookmark(self, phase: str, batch_id: int, job_id: int) -> tuple[str | None, str]:
         """(status, bookmark) of the job's latest event in the batch; (None, 'NULL') if none."""
         row = (

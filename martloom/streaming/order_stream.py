@@ -37,24 +37,21 @@ def upsert_orders_stream(
     store = MartStore(spark, work_root)
     ledger = LedgerLog(spark, f"{work_root}/ledger/events")
 
-    def latest_fact() -> DataFrame:
-        days = store.versions("target", "order_fact")
-        return store.read("target", "order_fact", days[-1], schemas.ORDER_FACT) if days else store.empty(schemas.ORDER_FACT)
-
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         days = [r[0] for r in batch.select("extract_date").distinct().orderBy("extract_date").collect()]
         for day in days:
             company, customer, product = dims_for_day(day)
             orders_plan.load_order_day(
                 store, ledger, _day_batch(day), batch.filter(F.col("extract_date") == F.lit(day)),
-                latest_fact(), company, customer, product, day, day_run_ts(day),
+                company, customer, product, day, day_run_ts(day),
             )
 
     stream = spark.readStream.schema(EXTRACT).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing)
     query = (stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return latest_fact()
+    table = orders_plan.fact_table(store)
+    return table.read(orders_plan.latest_state(table))
 
 
 def _day_batch(day: dt.date) -> int:
