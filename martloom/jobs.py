@@ -8,17 +8,20 @@ Loads write their snapshots under the session's shared checkpoint folder
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martloom.plans import batches, buying
 from martloom.plans import dimensions as dims
-from martloom.plans import reports
+from martloom.plans import reports, segments
 from martloom.plans import weblog
 from martloom.plans.batches import report_mart
 from martloom.plans.calendar import build_calendar
 from martloom.plans.mart import build_mart
+from martloom.plans.retries import retry_rejected
+from martloom.plans.totals import restatements
 from martloom.session import configure, new_run_dir
 from martloom.sources.tables import read_input
 
@@ -518,3 +521,30 @@ def web_visits_to_orders(spark: SparkSession, src_root: str, days: int = 7) -> D
     """Per day, end customers who visited the web shop and those who ordered within ``days``."""
     mart = build_mart(_ready(spark), src_root)
     return buying.visits_to_orders(mart.web_log.fact, mart.customer, mart.order_fact, days)
+
+
+def products_bought_together(spark: SparkSession, src_root: str, min_purchases: int = 2) -> DataFrame:
+    """Product pairs of the same purchase, for cross-selling."""
+    return buying.bought_together(build_mart(_ready(spark), src_root).order_fact, min_purchases)
+
+
+def customer_segments(spark: SparkSession, src_root: str, as_of: dt.date = dt.date(2022, 6, 30), k: int = 5) -> DataFrame:
+    """End customers in ``k`` segments by how recently, how often and for how much they buy."""
+    return segments.customer_segments(build_mart(_ready(spark), src_root).order_fact, as_of, k)
+
+
+# ---------------------------------------------------------------- the order fact after its loads
+
+def retry_rejected_orders(spark: SparkSession, src_root: str) -> DataFrame:
+    """Rejected order lines, looked up again in the final dimensions; those found are added to the fact."""
+    mart = build_mart(_ready(spark), src_root)
+    last = mart.days[-1]
+    return retry_rejected(mart.store, last.isoformat(), {day.day: day.rejects for day in mart.orders}, mart.company, mart.customer,
+                          mart.product, dims.day_run_ts(last))
+
+
+def refresh_sales_totals(spark: SparkSession, src_root: str) -> DataFrame:
+    """Delivered sales per month after each day's load, and how far the load changed them."""
+    mart = build_mart(_ready(spark), src_root)
+    states = [None, *[day.isoformat() for day in mart.days]]
+    return reduce(DataFrame.unionByName, [restatements(mart.store, *pair) for pair in zip(states, states[1:])])

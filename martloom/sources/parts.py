@@ -47,7 +47,14 @@ class PartedTable:
 
     def read(self, state: str | None, parts: set[int] | None = None) -> DataFrame:
         """All rows of a state, or those of some parts."""
-        folders = [folder for part, folder, _, _ in self.entries(state) if parts is None or part in parts]
+        return self._rows([folder for part, folder, _, _ in self.entries(state) if parts is None or part in parts])
+
+    def difference(self, before: str | None, after: str | None) -> tuple[DataFrame, DataFrame]:
+        """What only the first state is made of, and what only the second is."""
+        old, new = ({folder for _, folder, _, _ in self.entries(state)} for state in (before, after))
+        return self._rows(sorted(old - new)), self._rows(sorted(new - old))
+
+    def _rows(self, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*folders) if folders else self.spark.createDataFrame([], self.schema)
 
     def touched_by(self, rows: DataFrame) -> set[int]:
