@@ -78,11 +78,6 @@ def refresh_mart(spark: SparkSession, src_root: str) -> DataFrame:
     return batches.refresh_mart(_ready(spark), src_root)
 
 
-def build_calendar_table(spark: SparkSession, src_root: str) -> DataFrame:
-    """The calendar with its default range (3,650 days from 2019-01-01)."""
-    return build_calendar(_ready(spark))
-
-
 def dimension_changes(spark: SparkSession, src_root: str) -> DataFrame:
     """Tracked columns changed per id between consecutive extract days."""
     return dims.dimension_changes(_ready(spark), src_root)

@@ -46,13 +46,3 @@ def lookup_polymorphic(
                 else expr.when(F.col(type_col) == F.lit(type_value), F.col(tmp)))
     out = out.withColumn(alias, expr)
     return out.drop(*[tmp for _, tmp in parts])
-
-
-def lookup_attr(df: DataFrame, dim: DataFrame, id_col: str, dim_id: str, attr: str, alias: str,
-                guard: Column | None = None) -> DataFrame:
-    """Fetch one dimension attribute (for example a country) by natural id."""
-    right = dim.select(F.col(dim_id).alias(f"_{alias}_id"), F.col(attr).alias(alias))
-    cond = F.col(id_col) == F.col(f"_{alias}_id")
-    if guard is not None:
-        cond = cond & guard
-    return df.join(right, cond, "left").drop(f"_{alias}_id")

@@ -1,7 +1,6 @@
 """Merge operators that compute the next snapshot of a target table.
 
 * ``scd1_merge``: type-1 dimension (overwrite changed rows, insert new keys).
-* ``fact_upsert``: the same for a fact without the current flag.
 * ``scd2_merge``: type-2 history with half-open ``[from_date, to_date)``.
 
 Each returns the next snapshot with a transient ``_action`` column
@@ -104,19 +103,6 @@ def scd1_merge(
     )
 
 
-def fact_upsert(
-    target: DataFrame,
-    source: DataFrame,
-    key: str,
-    surrogate: str,
-    compare: list[str],
-    run_ts: dt.datetime,
-    out_columns: list[str],
-) -> DataFrame:
-    """Fact upsert: like ``scd1_merge`` without the current flag."""
-    return upsert(target, source, key, surrogate, compare, run_ts, out_columns)
-
-
 def scd2_merge(
     history: DataFrame,
     source: DataFrame,

@@ -99,12 +99,6 @@ def duplicate_profile(spark: SparkSession, src_root: str) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def first_per_key_day(df: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
-    """Keep the first row per (keys, extract_date) by ``columns`` ascending, NULLs last."""
-    win = df.groupBy(*keys, "extract_date").agg(F.min(order_struct(columns)).alias("_w"))
-    return win.select(*keys, "extract_date", *[F.col(f"_w.v_{c}").alias(c) for c in columns if c not in keys])
-
-
 def _profile_sql(table: str, keys: list[str]) -> str:
     null_key = " OR ".join(f"{k} IS NULL" for k in keys)
     key_list = ", ".join(keys)

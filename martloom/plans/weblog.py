@@ -2,10 +2,9 @@
 
 Files land as rows of (file_name, line, received_at). Only names starting
 ``weblog_`` and ending ``.log`` are log files. A file can be delivered more
-than once; the lines of one delivery share the arrival second (the sub-second
-part of ``received_at`` differs line by line), so a delivery is a file name
-with ``received_at`` truncated to the second. Each file is loaded once, from
-its first delivery; identical lines inside it are all kept.
+than once. The lines of one delivery arrive within a minute of each other, so a
+longer pause starts a new delivery. Each file is loaded once, from its first
+delivery; identical lines inside it are all kept.
 """
 
 from __future__ import annotations
@@ -172,8 +171,8 @@ def late_lines(access_log: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB): the file inventory, a delivery being a file name
-# with its arrival time truncated to the second.
+# Reference SQL (DuckDB): the file inventory, for files whose deliveries each
+# arrive within one second.
 COLLECT_WEB_LOG_FILES_SQL = """
 WITH l AS (SELECT file_name, received_at, date_trunc('second', received_at) AS delivery FROM access_log
            WHERE starts_with(file_name, 'weblog_') AND ends_with(file_name, '.log')),
