@@ -15,13 +15,17 @@ from pyspark.sql import functions as F
 
 from martloom.plans import batches, buying
 from martloom.plans import dimensions as dims
-from martloom.plans import reports, segments
+from martloom.plans import forecasts, reports, segments
 from martloom.plans import weblog
 from martloom.plans.batches import report_mart
 from martloom.plans.calendar import build_calendar
+from martloom.plans.erasure import erase_deleted
 from martloom.plans.mart import build_mart
+from martloom.plans.recommendations import recommend
+from martloom.plans.reconciliation import reconcile
 from martloom.plans.retries import retry_rejected
 from martloom.plans.totals import restatements
+from martloom.plans.withdrawals import withdraw_day
 from martloom.session import configure, new_run_dir
 from martloom.sources.tables import read_input
 
@@ -528,6 +532,17 @@ def customer_segments(spark: SparkSession, src_root: str, as_of: dt.date = dt.da
     return segments.customer_segments(build_mart(_ready(spark), src_root).order_fact, as_of, k)
 
 
+def recommend_products(spark: SparkSession, src_root: str, k: int = 10) -> DataFrame:
+    """Products that each end customer hasn't ordered yet but others buy together with theirs."""
+    return recommend(build_mart(_ready(spark), src_root).order_fact, k)
+
+
+def forecast_product_demand(spark: SparkSession, src_root: str, month: dt.date = dt.date(2022, 7, 1)) -> DataFrame:
+    """The quantity of each product that is likely to be ordered in ``month``."""
+    monthly = forecasts.monthly_quantities(build_mart(_ready(spark), src_root).order_fact, month)
+    return forecasts.forecast_demand(monthly, month)
+
+
 # ---------------------------------------------------------------- the order fact after its loads
 
 def retry_rejected_orders(spark: SparkSession, src_root: str) -> DataFrame:
@@ -543,3 +558,22 @@ def refresh_sales_totals(spark: SparkSession, src_root: str) -> DataFrame:
     mart = build_mart(_ready(spark), src_root)
     states = [None, *[day.isoformat() for day in mart.days]]
     return reduce(DataFrame.unionByName, [restatements(mart.store, *pair) for pair in zip(states, states[1:])])
+
+
+def reconcile_sales(spark: SparkSession, src_root: str) -> DataFrame:
+    """Per month, why the mart's delivered sales differ from what the source booked."""
+    fact = build_mart(_ready(spark), src_root).order_fact
+    return reconcile(read_input(spark, src_root, "order_extract"), fact)
+
+
+def undo_order_load(spark: SparkSession, src_root: str, day: dt.date = dt.date(2022, 6, 29)) -> DataFrame:
+    """The order fact as if the order extract of ``day`` had never arrived."""
+    mart = build_mart(_ready(spark), src_root)
+    return withdraw_day(mart.store, mart.days[-1].isoformat(), {load.day: load.resolved for load in mart.orders}, day)
+
+
+def erase_deleted_customers(spark: SparkSession, src_root: str) -> DataFrame:
+    """Remove the personal data of customers deleted at the source; the rows concerned for each."""
+    mart = build_mart(_ready(spark), src_root)
+    return erase_deleted(mart.store, mart.days[-1].isoformat(), read_input(spark, src_root, "customer_extract"), mart.company,
+                         mart.customer, mart.web_log.fact)
