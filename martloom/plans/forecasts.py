@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # Weights that a month's demand may keep per month of age; the one that would have forecast the last month best is taken.
 FADING = [0.3, 0.5, 0.7, 0.85, 0.95]
 # Years of even demand that a season's own years are averaged with.
-EVEN_YEARS = 0.25
+EVEN_YEARS = 1
 
 
 def monthly_quantities(fact: DataFrame, before: dt.date) -> DataFrame:
