@@ -20,6 +20,7 @@ keeps the source offsets across stops and restarts.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -82,14 +83,20 @@ def ingest_web_logs_stream(
     run_ts: dt.datetime = weblog.DEFAULT_RUN_TS,
     max_files_per_trigger: int = 1,
     stop_after_batch: int | None = None,
+    also: Callable[[DataFrame, int], None] | None = None,
 ) -> bool:
     """Run the ingest over everything landed so far (``availableNow``).
 
+    ``also`` gets the new fact rows and the number of each batch before the batch counts as
+    done. After a stop it may get the last batch again.
+
     Returns True when all input was processed, False when the run was stopped
     after ``stop_after_batch`` (restart with the same ``checkpoint``).
     """
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         process_batch(batch, batch_id, out_root, run_ts)
+        if also is not None:
+            also(spark.read.schema(schemas.WEB_LOG_FACT).parquet(f"{out_root}/fact/batch_id={batch_id}"), batch_id)
         if stop_after_batch is not None and batch_id >= stop_after_batch:
             raise StopStream(f"stopped after batch {batch_id}")
 
