@@ -67,14 +67,19 @@ COUNTRY_COUNTS = StructType([StructField("country", schemas.StringType()), Struc
 
 
 def hourly_counts(stream: DataFrame) -> DataFrame:
-    """Hits per UTC hour of the recorded time; late lines still count (no watermark)."""
-    return stream.groupBy(F.date_trunc("hour", F.col("time")).alias("window_start")).agg(
-        F.count(F.lit(1)).alias("hits"), F.size(F.collect_set("username")).cast("long").alias("users"),
-        F.count(F.when(F.substring("status", 1, 1).isin("4", "5"), 1)).alias("errors"))
+    """Hits per user and UTC hour of the recorded time; late lines still count (no watermark)."""
+    return stream.groupBy(F.date_trunc("hour", F.col("time")).alias("window_start"), "username").agg(
+        F.count(F.lit(1)).alias("hits"), F.count(F.when(F.substring("status", 1, 1).isin("4", "5"), 1)).alias("errors"))
 
 
-HOURLY_COUNTS = StructType([StructField("window_start", schemas.TimestampType()), *(
-    StructField(name, LongType()) for name in ("hits", "users", "errors"))])
+HOURLY_COUNTS = StructType([StructField("window_start", schemas.TimestampType()), StructField("username", schemas.StringType()),
+                            StructField("hits", LongType()), StructField("errors", LongType())])
+
+
+def hourly_totals(counts: DataFrame) -> DataFrame:
+    """Hits, users with a name and errors of each hour, from its counts per user."""
+    return counts.groupBy("window_start").agg(
+        F.sum("hits").alias("hits"), F.count("username").alias("users"), F.sum("errors").alias("errors"))
 
 
 def ledger_state_stream(stream: DataFrame) -> DataFrame:
