@@ -1,15 +1,16 @@
 """Link documents whose sets of word shingles are nearly equal, by exact Jaccard similarity.
 
-Two sets that are similar enough share a shingle among the first few of each, in whatever
-order shingles are put. Orders that begin with rare shingles leave few documents together.
-So candidates come from the first order and have to share one in every other order too,
-before their whole sets are compared. The orders rest on how often shingles occur; a count
-that is too low only makes a filter weaker.
+The range of shingles' hashes is cut into more parts than two similar sets can have shingles
+that only one of them holds. So similar sets agree in a whole part, and only documents that
+share the signature of a part, some eight shingles together, are compared. Sets that are much
+larger are cut into more parts; a set near the next bound is cut both ways.
 
 Large groups of near copies never form all their pairs. Of the documents that share a
-shingle, the one with the fewest rare shingles is the group's hub, mostly the original. All
-are first compared with their hubs. Afterwards only documents that are still in different
-components are compared with each other, so no link between components is lost.
+signature, the one that shares the largest share of its own is the group's hub, mostly the
+original. All are first compared with their hubs. Afterwards only documents that are still in
+different components are compared with each other, so no link between components is lost.
+Sketches of 128 bytes show a least number of differences, which settles nearly all pairs that
+are not similar; whole sets are compared for the rest.
 
 Defined cases: a NULL text is empty; a text without words is linked with nothing, not even
 its like; a NULL key is searched like any other but gives no component its name; repeated
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martloom.llm.bitmaps import bitmap_of, may_hold
@@ -34,15 +35,16 @@ SHINGLE = 3
 # Least intersection in percent of the union.
 SIMILAR = 90
 
-# Shingles whose counts every worker holds; all others count as rare.
-FREQUENT = 500_000
-# One shingle in this many is counted over all documents. That is twice what a filter takes of
-# a set, so that the first shingles of most texts are certain to stand nowhere else.
-COUNTED = 5
-# Hashes that a task gathers before it hands on those that it has seen again.
-GATHERED = 2_000_000
-# Odd factors: one joins the hashes of words, the others turn shingles' hashes for further orders.
-STEP, *TURNS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
+# Largest set sizes of the classes that are cut into equally many parts, each a quarter above the last.
+BOUNDS = [1]
+while BOUNDS[-1] < 1 << 40:
+    BOUNDS.append(max(BOUNDS[-1] + 1, BOUNDS[-1] * 5 // 4))
+# Ways to cut a set, of which further ones are used only while too many parts are empty.
+CUTS = 8
+# Bits of a sketch.
+SKETCH = 1024
+# An odd factor that joins the hashes of words, and one that turns shingles' hashes for another cut.
+STEP, TURN = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 
 
 def shingles(text: str | None, size: int = SHINGLE) -> np.ndarray:
@@ -56,197 +58,139 @@ def shingles(text: str | None, size: int = SHINGLE) -> np.ndarray:
     return np.unique(joined)
 
 
-class Rarity:
-    """How often shingles occur, as far as every worker can hold it."""
-
-    def __init__(self, hashes: np.ndarray, counts: np.ndarray, repeated: np.ndarray):
-        self.hashes, self.counts, self.repeated = hashes, counts, repeated
-
-    def of(self, found: np.ndarray) -> np.ndarray:
-        """0 for shingles known to occur once, 1 for those not known to be frequent, and else more than their count."""
-        rank = np.where(counted_exactly(found) & ~may_hold(self.repeated, found), 0, 1)
-        rank[counted_exactly(found) & (rank == 1)] = 2
-        if len(self.hashes):
-            at = np.minimum(np.searchsorted(self.hashes, found), len(self.hashes) - 1)
-            rank = np.where(self.hashes[at] == found, self.counts[at] + 2, rank)
-        return rank
-
-
-def counted_exactly(found: np.ndarray) -> np.ndarray:
-    return found.view(np.int64) % COUNTED == 0
-
-
-def count_shingles(docs: DataFrame) -> DataFrame:
-    """``shingle`` and ``n`` for one shingle in ``COUNTED``, and for others that a task meets more than once."""
-
-    def counted(sets: list[np.ndarray]) -> pa.RecordBatch:
-        found, n = np.unique(np.concatenate(sets), return_counts=True)
-        kept = (n > 1) | counted_exactly(found)
-        return pa.record_batch([found[kept].view(np.int64), n[kept]], ["shingle", "n"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size, seen = [], 0, set()
-        for batch in batches:
-            for content, node in zip(batch.column("text"), batch.column("node").to_pylist()):
-                if node in seen:
-                    continue
-                seen.add(node)
-                waiting.append(shingles(content.as_py()))
-                size += len(waiting[-1])
-                if size > GATHERED:
-                    yield counted(waiting)
-                    waiting, size = [], 0
-        if waiting:
-            yield counted(waiting)
-
-    found = docs.select("node", "text").mapInArrow(count, "shingle long, n long")
-    return found.groupBy("shingle").agg(F.sum("n").alias("n")).filter("n > 1")
-
-
-def learn_rarity(counts: DataFrame) -> Rarity:
-    """Counts of at most ``FREQUENT`` shingles, and a bitmap of all that were counted and occur again."""
-    sizes = counts.groupBy("n").agg(F.count(F.lit(1)).alias("shingles"))
-    together = sizes.withColumn("together", F.sum("shingles").over(Window.orderBy(F.desc("n"))))
-    least = together.filter(F.col("together") <= FREQUENT).agg(F.coalesce(F.min("n"), F.lit(2**62))).first()[0]
-    top = counts.filter(F.col("n") >= least).toArrow()
-    hashes, n = (top.column(name).to_numpy() for name in ("shingle", "n"))
-    order = np.argsort(hashes.view(np.uint64))
-    return Rarity(hashes.view(np.uint64)[order], n[order], bitmap_of(counts.filter(F.col("shingle") % COUNTED == 0), F.col("shingle")))
-
-
-def first_shingles(found: np.ndarray, ranks: np.ndarray, turn: int = 1) -> np.ndarray:
-    """As many of the rarest shingles as hold one of any similar set."""
-    size = len(found) + (-SIMILAR * len(found) // 100) + 1
-    return found[np.lexsort((found * np.uint64(turn), ranks))[:size]].view(np.int64)
-
-
-def _described(docs: DataFrame, rarity: Rarity) -> DataFrame:
-    """``id``, ``node`` and set ``size`` of all; once a task also the ``rare`` and the ``first`` shingles of a text."""
-    shared = docs.sparkSession.sparkContext.broadcast(rarity)
+def signatures(found: np.ndarray) -> np.ndarray:
+    """Hashes of parts of a sorted set, of which any two similar sets have one in common."""
+    made = [found[:0]]
+    smallest, largest = np.searchsorted(BOUNDS, [len(found), len(found) * 100 // SIMILAR])
+    for bound in BOUNDS[smallest:largest + 1] if len(found) else []:
+        differing = 2 * bound * (100 - SIMILAR) // (100 + SIMILAR)
+        parts = differing + 1 + differing // 64
+        turned = found
+        for cut in range(CUTS):
+            part = (turned >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+            starts = np.flatnonzero(np.diff(part, prepend=np.uint64(parts)))
+            made.append(np.add.reduceat(turned, starts))
+            # Of more parts with shingles than can differ, one at least agrees.
+            if len(starts) > differing:
+                break
+            if cut == CUTS - 1:
+                made.append(np.setdiff1d(np.arange(parts, dtype=np.uint64), part))
+            turned = np.sort(turned * np.uint64(TURN))
+    return np.unique(np.concatenate(made)).view(np.int64)
+
+
+def sketch(found: np.ndarray) -> np.ndarray:
+    """For each of ``SKETCH`` classes of shingles, whether the set holds an odd number of them."""
+    odd = np.bincount((found % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _described(docs: DataFrame) -> DataFrame:
+    """``id``, ``node`` and set ``size`` of all; once a task also the ``sketch`` and the ``signatures`` of a text."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size_of: dict[int, int] = {}
         for batch in batches:
-            rare, first = [], []
+            sketches, signed = [], []
             nodes = batch.column("node").to_pylist()
             for content, node in zip(batch.column("text"), nodes):
-                if node in size_of:
-                    rare.append(None)
-                    first.append(None)
-                    continue
-                found = shingles(content.as_py())
-                ranks = shared.value.of(found)
-                size_of[node] = len(found)
-                rare.append(int((ranks < 2).sum()))
-                first.append(first_shingles(found, ranks))
+                new = node not in size_of
+                if new:
+                    found = shingles(content.as_py())
+                    size_of[node] = len(found)
+                sketches.append(sketch(found) if new else None)
+                signed.append(signatures(found) if new else None)
             yield pa.record_batch([batch.column("id"), batch.column("node"), pa.array([size_of[n] for n in nodes], pa.int64()),
-                                   pa.array(rare, pa.int64()), pa.array(first, pa.list_(pa.int64()))], ["id", "node", "size", "rare", "first"])
+                                   *(pa.array(c, pa.list_(pa.int64())) for c in (sketches, signed))],
+                                  ["id", "node", "size", "sketch", "signatures"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(describe, f"id {kind}, node long, size long, rare long, first array<long>")
+    return docs.mapInArrow(describe, f"id {kind}, node long, size long, sketch array<long>, signatures array<long>")
 
 
-def _only(described: DataFrame, wanted: np.ndarray) -> DataFrame:
-    """``node``, ``rare`` and ``shingle`` for the first shingles that the bitmap may hold."""
+def _sharing(described: DataFrame, wanted: np.ndarray) -> DataFrame:
+    """One row for each text with ``signatures`` that the bitmap may hold, and only with these."""
     shared = described.sparkSession.sparkContext.broadcast(wanted)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            first = batch.column("first")
-            found = first.flatten().to_numpy()
-            kept = may_hold(shared.value, found)
-            owners = np.repeat(np.arange(batch.num_rows), first.value_lengths().to_numpy())[kept]
-            yield pa.record_batch([batch.column("node").take(pa.array(owners)), batch.column("rare").take(pa.array(owners)),
-                                   pa.array(found[kept])], ["node", "rare", "shingle"])
+            signed = batch.column("signatures")
+            kept = may_hold(shared.value, signed.flatten().to_numpy())
+            ends = np.concatenate([[0], np.cumsum(signed.value_lengths().to_numpy())])
+            left = np.concatenate([[0], np.cumsum(kept)])[ends].astype(np.int32)
+            found = pa.ListArray.from_arrays(pa.array(left), signed.flatten().filter(pa.array(kept)))
+            rows = pa.record_batch([*(batch.column(c) for c in ("node", "size", "sketch")), found], ["node", "size", "sketch", "signatures"])
+            yield rows.filter(pa.array(np.diff(left) > 0))
 
-    return described.filter(F.col("first").isNotNull()).select("node", "rare", "first").mapInArrow(
-        keep, "node long, rare long, shingle long")
+    rows = described.filter(F.col("signatures").isNotNull()).select("node", "size", "sketch", "signatures")
+    return rows.mapInArrow(keep, rows.schema).dropDuplicates(["node"])
 
 
-def _sets(docs: DataFrame, rarity: Rarity, nodes: DataFrame) -> DataFrame:
-    """The whole ``set`` of each text among ``nodes`` (and of a few more), with its first shingles in the other orders."""
-    shared = docs.sparkSession.sparkContext.broadcast((rarity, bitmap_of(nodes, F.col("node"))))
+def _sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The whole ``set`` of each text among ``nodes`` (and of a few more)."""
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap_of(nodes, F.col("node")))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (rarity, wanted), seen = shared.value, set()
+        seen = set()
         for batch in batches:
-            nodes, sets, firsts = [], [], ([], [])
-            possible = may_hold(wanted, batch.column("node").to_numpy())
+            nodes, sets = [], []
+            possible = may_hold(shared.value, batch.column("node").to_numpy())
             for content, node, chosen in zip(batch.column("text"), batch.column("node").to_pylist(), possible):
                 if chosen and node not in seen:
                     seen.add(node)
                     nodes.append(node)
-                    found = shingles(content.as_py())
-                    ranks = rarity.of(found)
-                    sets.append(found.view(np.int64))
-                    for other, turn in zip(firsts, TURNS):
-                        other.append(first_shingles(found, ranks, turn))
-            yield pa.record_batch([pa.array(nodes, pa.int64()), *(pa.array(c, pa.list_(pa.int64())) for c in (sets, *firsts))],
-                                  ["node", "set", "second", "third"])
-
-    found = docs.select("node", "text").mapInArrow(gather, "node long, set array<long>, second array<long>, third array<long>")
-    return stored(found.groupBy("node").agg(F.first(F.struct("set", "second", "third")).alias("of")), "shingle-sets")
+                    sets.append(shingles(content.as_py()).view(np.int64))
+            yield pa.record_batch([pa.array(nodes, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["node", "set"])
 
+    found = docs.select("node", "text").mapInArrow(gather, "node long, set array<long>")
+    return stored(found.dropDuplicates(["node"]), "shingle-sets")
 
-def _with_common(sets: DataFrame) -> DataFrame:
-    """``node``, ``size`` and how many of its shingles another of these sets has too, at most."""
-    repeated = sets.select(F.explode("of.set").alias("shingle")).groupBy("shingle").count().filter("count > 1")
-    shared = sets.sparkSession.sparkContext.broadcast(bitmap_of(repeated, F.col("shingle")))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [s.values.to_numpy() for s in batch.column("set")]
-            common = [int(may_hold(shared.value, s).sum()) for s in found]
-            yield pa.record_batch([batch.column("node"), pa.array(map(len, found), pa.int64()), pa.array(common, pa.int64())],
-                                  ["node", "size", "common"])
 
-    return stored(sets.select("node", "of.set").mapInArrow(count, "node long, size long, common long"), "shingle-sizes")
+def _may_be_similar(size: Column, other_size: Column, sketch: Column, other_sketch: Column) -> Column:
+    """Whether the sizes and sketches of two sets leave it open that they are similar."""
+    apart = sum((F.bit_count(sketch[i].bitwiseXOR(other_sketch[i])) for i in range(SKETCH // 64)), F.lit(0))
+    return F.greatest(apart, F.abs(size - other_size)) * (100 + SIMILAR) <= (size + other_size) * (100 - SIMILAR)
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those ``pairs(src, dst)`` of nodes that pass the filter of every order and then the exact comparison."""
+def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Those ``pairs(src, dst)`` of nodes whose whole sets are similar."""
+    sets = _sets(docs, pairs.select(F.explode(F.array("src", "dst")).alias("node")))
     for end in ("src", "dst"):
-        pairs = pairs.join(sets.select(F.col("node").alias(end), F.col("of").alias(f"of_{end}")), end)
-
-    def both(name: str) -> tuple[Column, Column]:
-        return F.col(f"of_src.{name}"), F.col(f"of_dst.{name}")
-
-    sizes = [F.size(s) for s in both("set")]
-    likely = pairs.filter((F.least(*sizes) * 100 >= F.greatest(*sizes) * SIMILAR)
-                          & F.arrays_overlap(*both("second")) & F.arrays_overlap(*both("third")))
-    common = F.size(F.array_intersect(*both("set")))
-    return likely.filter(common * 100 >= (sizes[0] + sizes[1] - common) * SIMILAR).select("src", "dst")
+        pairs = pairs.join(sets.select(F.col("node").alias(end), F.col("set").alias(f"{end}_set")), end)
+    common = F.size(F.array_intersect("src_set", "dst_set"))
+    return pairs.filter(common * 100 >= (F.size("src_set") + F.size("dst_set") - common) * SIMILAR).select("src", "dst")
 
 
 def similar_documents(rows: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, the size of every text's shingle set, and the smallest key that links lead to."""
     # Equal texts are one node, so that copies are compared once.
     docs = rows.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("node", F.xxhash64("text"))
-    rarity = learn_rarity(stored(count_shingles(docs), "shingle-counts"))
-    described = stored(_described(docs, rarity), "shingle-firsts")
-
-    places = described.select("node", F.explode("first").alias("shingle"))
-    met = places.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low <> high")
-    shared = stored(_only(described, bitmap_of(met, F.col("shingle"))), "shared-shingles")
-    hubs = shared.groupBy("shingle").agg(F.min_by("node", "rare").alias("hub"))
-    placed = stored(shared.join(stored(hubs, "shingle-hubs"), "shingle").filter("node <> hub").distinct(), "shared-shingles")
-    pairs = stored(placed.select(F.col("node").alias("src"), F.col("hub").alias("dst")).distinct(), "shingle-pairs")
-    ends = pairs.select(F.explode(F.array("src", "dst")).alias("node"))
-    links = stored(_similar(pairs, _sets(docs, rarity, ends)), "shingle-links")
-
-    # A hub has been compared with all others of its shingle; those still apart are compared with each other.
+    described = stored(_described(docs), "shingle-signatures")
+    signed = described.select("node", F.explode("signatures").alias("signature"))
+    met = signed.groupBy("signature").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low <> high")
+    sharing = stored(_sharing(described, bitmap_of(met, F.col("signature"))), "shared-signatures")
+
+    placed = sharing.select("node", (F.size("signatures") / F.col("size")).alias("part"), F.explode("signatures").alias("signature"))
+    hubs = placed.groupBy("signature").agg(F.max_by("node", F.struct("part", "node")).alias("hub"))
+    placed = stored(placed.join(hubs, "signature").filter("node <> hub").select("signature", "node", "hub"), "shared-signatures")
+    pairs = placed.select(F.col("node").alias("src"), F.col("hub").alias("dst")).distinct()
+    for end in ("src", "dst"):
+        pairs = pairs.join(sharing.select(F.col("node").alias(end), *[F.col(c).alias(f"{end}_{c}") for c in ("size", "sketch")]), end)
+    pairs = pairs.filter(_may_be_similar(*[F.col(c) for c in ("src_size", "dst_size", "src_sketch", "dst_sketch")]))
+    links = stored(_similar(stored(pairs.select("src", "dst"), "shingle-pairs"), docs), "shingle-links")
+
+    # A hub has been compared with all others of its signature; those still apart are compared with each other.
     parts = stored(connected_components(links), "shingle-parts")
-    placed = placed.join(parts, "node", "left").select("shingle", "node", F.coalesce("component", "node").alias("part"))
-    mixed = placed.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low <> high")
-    apart = stored(placed.join(mixed.select("shingle"), "shingle"), "shingles-apart")
-    sets = _sets(docs, rarity, apart)
-    # What a set has in common with any other bounds its similarity, which sets aside most copies that differ too much.
-    apart = stored(apart.join(_with_common(sets), "node"), "shingles-apart")
-    other = apart.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "part", "size", "common")])
-    enough = F.least("common", "other_common") * (100 + SIMILAR) >= (F.col("size") + F.col("other_size")) * SIMILAR
-    rest = apart.join(other, "shingle").filter((F.col("node") < F.col("other_node")) & (F.col("part") != F.col("other_part")) & enough)
+    placed = placed.join(parts, "node", "left").select("signature", "node", F.coalesce("component", "node").alias("part"))
+    mixed = placed.groupBy("signature").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low <> high")
+    apart = placed.join(mixed.select("signature"), "signature").join(sharing.select("node", "size", "sketch"), "node")
+    apart = stored(apart, "signatures-apart")
+    other = apart.select("signature", *[F.col(c).alias(f"other_{c}") for c in ("node", "part", "size", "sketch")])
+    rest = apart.join(other, "signature").filter(
+        (F.col("node") < F.col("other_node")) & (F.col("part") != F.col("other_part"))
+        & _may_be_similar(*[F.col(c) for c in ("size", "other_size", "sketch", "other_sketch")]))
     rest = stored(rest.select(F.col("node").alias("src"), F.col("other_node").alias("dst")).distinct(), "shingle-pairs")
-    found = stored(connected_components(links.unionByName(_similar(rest, sets))), "shingle-parts")
+    found = stored(connected_components(links.unionByName(_similar(rest, docs))), "shingle-parts")
 
     grouped = described.join(found.withColumnRenamed("node", "linked"), F.col("node") == F.col("linked"), "left").select(
         "id", "size", F.coalesce("component", "node").alias("part"))

@@ -93,6 +93,21 @@ def test_joined_documents_equal_those_of_all_pairs(spark):
     assert shingle_join.similar_documents(table.filter("false")).count() == 0
 
 
+def test_similar_sets_share_a_signature_and_common_passages_do_not():
+    rng = np.random.default_rng(7)
+    some = lambda count: rng.integers(0, 2**64, count, dtype=np.uint64)
+    common = some(150)
+    signed = lambda found: set(shingle_join.signatures(np.unique(found)).tolist())
+    for size in (1, 9, 10, 19, 57, 400, 3000):
+        for _ in range(50):
+            found = some(size)
+            similar = np.concatenate([found[size // 20:], some(size // 20)])
+            assert signed(found) & signed(similar)
+    # A long passage that many texts quote hardly ever fills a part alone, so it makes no crowd of candidates.
+    quoting = [signed(np.concatenate([common, some(850)])) for _ in range(60)]
+    assert sum(map(len, quoting)) - len(set().union(*quoting)) < 10
+
+
 def plain_repair(turns):
     """The cheapest edits, ties alphabetical, by trying every edit at every turn."""
     seen, kinds = set(), []
