@@ -10,10 +10,11 @@ def lookup_key(df: DataFrame, dim: DataFrame, id_col: str, dim_id: str, dim_key:
     """Add ``alias`` = the dimension key whose ``dim_id`` equals ``df[id_col]``.
 
     The dimension holds one row per id, so the join never multiplies rows.
-    Spark broadcasts it when its measured size is under the broadcast
-    threshold and sort-merges otherwise; adaptive execution splits a hot id.
+    Both sides are merged in order of the id: the dimension grows with the
+    business, and judged by its compressed files it would be broadcast long after its
+    rows have become too many for that. Adaptive execution splits a hot id.
     """
-    right = dim.select(F.col(dim_id).alias(f"_{alias}_id"), F.col(dim_key).alias(alias))
+    right = dim.select(F.col(dim_id).alias(f"_{alias}_id"), F.col(dim_key).alias(alias)).hint("merge")
     return df.join(right, F.col(id_col) == F.col(f"_{alias}_id"), "left").drop(f"_{alias}_id")
 
 
@@ -21,7 +22,7 @@ def lookup_when(
     df: DataFrame, dim: DataFrame, id_col: str, dim_id: str, dim_key: str, alias: str, guard: Column
 ) -> DataFrame:
     """Like ``lookup_key`` but only rows where ``guard`` holds may match."""
-    right = dim.select(F.col(dim_id).alias(f"_{alias}_id"), F.col(dim_key).alias(alias))
+    right = dim.select(F.col(dim_id).alias(f"_{alias}_id"), F.col(dim_key).alias(alias)).hint("merge")
     cond = (F.col(id_col) == F.col(f"_{alias}_id")) & guard
     return df.join(right, cond, "left").drop(f"_{alias}_id")
 
