@@ -100,7 +100,7 @@ def update_fact(fact: DataFrame, accepted: DataFrame, run_ts: dt.datetime) -> Da
     """Rewrite known lines whose compared columns changed; keep all others."""
     ts = F.lit(run_ts).cast("timestamp_ntz")
     s = accepted.select(*[F.col(c).alias(f"s_{c}") for c in RESOLVED_COLUMNS])
-    j = fact.join(s, F.col("order_num") == F.col("s_order_num"), "left")
+    j = fact.join(s.hint("merge"), F.col("order_num") == F.col("s_order_num"), "left")
     matched = F.col("s_order_num").isNotNull()
     changed = matched & any_changed(COMPARED, "", "s_")
     j = j.withColumn(
@@ -122,7 +122,7 @@ def update_fact(fact: DataFrame, accepted: DataFrame, run_ts: dt.datetime) -> Da
 def new_lines(fact: DataFrame, accepted: DataFrame, top_key: int, run_ts: dt.datetime) -> DataFrame:
     """Accepted lines whose order number is not in ``fact``, keyed ``top_key + rank``."""
     ts = F.lit(run_ts).cast("timestamp_ntz")
-    fresh = accepted.select(*RESOLVED_COLUMNS).join(fact.select("order_num"), "order_num", "left_anti")
+    fresh = accepted.select(*RESOLVED_COLUMNS).join(fact.select("order_num").hint("merge"), "order_num", "left_anti")
     fresh = assign_keys(fresh, ["order_num"], "order_key", top_key)
     return fresh.select(*[ts.alias(c) if c in ("rcd_insert_dt", "rcd_update_dt") else F.col(c) for c in FACT_COLUMNS])
 

@@ -21,3 +21,8 @@ def test_order_keys_are_looked_up_without_broadcasts(spark):
     product = spark.createDataFrame([(3, 30)], "prod_id long, prod_key long")
     rows = spark.createDataFrame([], schemas.ORDER)
     assert broadcasts(orders.resolve_orders(rows, company, customer, product)) == 0
+
+
+def test_order_lines_are_updated_without_broadcasts(spark):
+    fact, accepted = (spark.createDataFrame([], schema) for schema in (schemas.ORDER_FACT, schemas.RESOLVED_ORDER))
+    assert broadcasts(orders.update_fact(fact, accepted, dt.datetime(2022, 6, 1))) == 0
