@@ -2,6 +2,7 @@
 
 All are aggregate or join plans, so a hot key (even a third of all rows) is
 pre-aggregated on the map side and never lands in one task as a whole group.
+The first rows are merged back by key, since there are about as many as rows.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ def split_first_per_key(rows: DataFrame, keys: list[str], columns: list[str]) ->
     then joined back on the key; adaptive execution splits a skewed key.
     """
     winners = rows.groupBy(*keys).agg(F.min(order_struct(columns)).alias(WINNER))
-    marked = rows.join(winners, keys, "inner")
+    marked = rows.join(winners.hint("merge"), keys, "inner")
     is_winner = reduce(
         lambda a, b: a & b,
         [F.col(c).eqNullSafe(F.col(f"{WINNER}.v_{c}")) for c in columns],
@@ -49,7 +50,7 @@ def split_first_per_key(rows: DataFrame, keys: list[str], columns: list[str]) ->
 def rank_first_per_key(rows: DataFrame, keys: list[str], columns: list[str], flag: str) -> DataFrame:
     """Add boolean ``flag``: True on the first row per key (see above), else False."""
     winners = rows.groupBy(*keys).agg(F.min(order_struct(columns)).alias(WINNER))
-    marked = rows.join(winners, keys, "left")
+    marked = rows.join(winners.hint("merge"), keys, "left")
     is_winner = reduce(
         lambda a, b: a & b,
         [F.col(c).eqNullSafe(F.col(f"{WINNER}.v_{c}")) for c in columns],

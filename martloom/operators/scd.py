@@ -6,6 +6,7 @@
 Each returns the next snapshot with a transient ``_action`` column
 (insert / update / unchanged / absent, or close / open / keep for history)
 so callers can count what the merge did with ``observe`` while writing it.
+Target and source both grow with the business, so neither is ever broadcast.
 """
 
 from __future__ import annotations
@@ -130,7 +131,7 @@ def scd2_merge(
 
     s = _prefixed(source, "s_")
     cond = [F.col(k) == F.col(f"s_{k}") for k in keys]
-    joined = open_rows.join(s, cond, "left")
+    joined = open_rows.join(s.hint("merge"), cond, "left")
     matched = F.col(f"s_{keys[0]}").isNotNull()
     closing = matched & any_changed(tracked, "", "s_") & (F.col("from_date") < day)
     opened_now = joined.withColumn(ACTION, F.when(closing, F.lit("close")).otherwise(F.lit("keep")))
@@ -147,7 +148,7 @@ def scd2_merge(
     )
 
     still_open = opened_now.filter(F.col(ACTION) == "keep").select(*keys)
-    fresh = source.join(still_open, keys, "left_anti")
+    fresh = source.join(still_open.hint("merge"), keys, "left_anti")
     base = max_key(history, surrogate)
     fresh = assign_keys(fresh, keys, surrogate, base)
     fresh = fresh.select(

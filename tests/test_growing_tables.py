@@ -26,3 +26,11 @@ def test_order_keys_are_looked_up_without_broadcasts(spark):
 def test_order_lines_are_updated_without_broadcasts(spark):
     fact, accepted = (spark.createDataFrame([], schema) for schema in (schemas.ORDER_FACT, schemas.RESOLVED_ORDER))
     assert broadcasts(orders.update_fact(fact, accepted, dt.datetime(2022, 6, 1))) == 0
+
+
+def test_history_and_first_rows_are_merged_without_broadcasts(spark):
+    rows = spark.createDataFrame([(1, 5.0)], "id long, price double")
+    assert all(broadcasts(part) == 0 for part in quality.split_first_per_key(rows, ["id"], ["id", "price"]))
+    history = spark.createDataFrame([], "row_key long, id long, price double, from_date date, to_date date, rcd_update_dt timestamp_ntz")
+    merged = scd.scd2_merge(history, rows, ["id"], ["price"], dt.date(2022, 6, 1), dt.datetime(2022, 6, 1), history.columns)
+    assert broadcasts(merged) == 1  # the sizes of the parts that new keys are numbered in
