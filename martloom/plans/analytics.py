@@ -21,6 +21,8 @@ from martloom.plans.reports import delivered, login_directory, with_order_countr
 from martloom.sources.tables import read_input
 
 MONTH_KY = "yyyyMM"
+# Log rows whose sessions are stitched in one task.
+TASK_ROWS = 500_000
 
 
 def month_ky(col: str = "order_date") -> F.Column:
@@ -238,24 +240,21 @@ def shared_logins(company: DataFrame, customer: DataFrame) -> DataFrame:
 def web_sessions(web_log: DataFrame, company: DataFrame, customer: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Sessions of each known login: a row more than ``gap_minutes`` after the last one starts a new session.
 
-    Sessions are first cut within each (login, UTC hour), and the few pieces of all
-    hours are then stitched, so that a login with a huge share of the rows is never
-    put in order in one task.
+    Time is cut into spans as long as the gap. Rows of a login in one span are never
+    farther apart, so they are added up without being put in order; only these pieces are
+    stitched. A task stitches about ``TASK_ROWS`` log rows, however many there are in all.
     """
     known = login_directory(company, customer).select(F.col("login_name").alias("username")).distinct()
-    rows = web_log.join(known, "username", "left_semi").filter(F.col("time").isNotNull())
-    per_time = rows.groupBy("username", "time").agg(F.count(F.lit(1)).alias("hits")).withColumn(
-        "_hour", F.date_trunc("hour", "time"))
-
-    def numbered(pieces: DataFrame, within: list[str], start: str, end: str) -> DataFrame:
-        order = Window.partitionBy(*within).orderBy(start)
-        pause = F.unix_micros(F.col(start)) - F.unix_micros(F.lag(end).over(order))
-        first = F.when(pause <= gap_minutes * 60_000_000, 0).otherwise(1)
-        return pieces.withColumn("_first", first).withColumn("_session", F.sum("_first").over(order))
-
-    pieces = numbered(per_time, ["username", "_hour"], "time", "time").groupBy("username", "_hour", "_session").agg(
-        F.min("time").alias("start"), F.max("time").alias("end"), F.sum("hits").alias("hits")).drop("_session")
-    return numbered(pieces, ["username"], "start", "end").groupBy("username", "_session").agg(
+    gap = gap_minutes * 60_000_000
+    span = F.floor(F.unix_micros("time") / F.lit(max(gap, 1)))
+    pieces = web_log.filter(F.col("username").isNotNull() & F.col("time").isNotNull()).groupBy("username", span.alias("_span")).agg(
+        F.min("time").alias("start"), F.max("time").alias("end"), F.count(F.lit(1)).alias("hits")).drop("_span")
+    tasks = max(web_log.sparkSession.sparkContext.defaultParallelism, web_log.count() // TASK_ROWS + 1)
+    own = pieces.repartition(tasks, "username").join(known.hint("shuffle_hash"), "username", "left_semi")
+    order = Window.partitionBy("username").orderBy("start")
+    pause = F.unix_micros("start") - F.unix_micros(F.lag("end").over(order))
+    numbered = own.withColumn("_first", F.when(pause <= gap, 0).otherwise(1)).withColumn("_session", F.sum("_first").over(order))
+    return numbered.groupBy("username", "_session").agg(
         F.min("start").alias("session_start"), F.max("end").alias("session_end"), F.sum("hits").alias("hits")).drop("_session")
 
 

@@ -34,3 +34,14 @@ def test_history_and_first_rows_are_merged_without_broadcasts(spark):
     history = spark.createDataFrame([], "row_key long, id long, price double, from_date date, to_date date, rcd_update_dt timestamp_ntz")
     merged = scd.scd2_merge(history, rows, ["id"], ["price"], dt.date(2022, 6, 1), dt.datetime(2022, 6, 1), history.columns)
     assert broadcasts(merged) == 1  # the sizes of the parts that new keys are numbered in
+
+
+def test_sessions_are_cut_at_the_pause_and_without_broadcasts(spark):
+    start = dt.datetime(2022, 6, 1, 9, 17)
+    times = [start + dt.timedelta(seconds=s) for s in (0, 0, 1800, 3600, 5401, 5402)]
+    rows = spark.createDataFrame([(user, time) for user in ("a", "guest") for time in times], "username string, time timestamp")
+    known = spark.createDataFrame([("a", "x"), ("a", "y")], "login_name string, country string")
+    found = analytics.web_sessions(rows, known, known)
+    assert broadcasts(found) == 0
+    assert sorted(map(tuple, found.select("username", "session_start", "session_end", "hits").collect())) == [
+        ("a", times[0], times[3], 4), ("a", times[4], times[5], 2)]
