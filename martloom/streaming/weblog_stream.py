@@ -7,9 +7,9 @@ in a landing folder, in arrival order. Each micro-batch:
 2. picks each file's first delivery: the delivery already registered by an
    earlier batch, else the earliest delivery second in this batch; lines of
    any later delivery (a redelivered copy) are dropped;
-3. screens and parses the lines like the batch load;
-4. writes fact rows, quarantined lines and newly registered files to
-   folders named after the batch id.
+3. screens and parses the lines like the batch load, and writes them once;
+4. from these writes fact rows, quarantined lines and newly registered files
+   to folders named after the batch id.
 
 Writes overwrite their own batch folder, so a batch that is re-run after a
 crash (same id, same input, same earlier registry) replaces its partial
@@ -68,10 +68,13 @@ def process_batch(batch: DataFrame, batch_id: int, out_root: str, run_ts: dt.dat
     chosen = earliest.join(prior, "file_name", "left").filter(
         F.col("_reached").isNull() | (pause <= weblog.DELIVERY_GAP_SECONDS * 1_000_000))
     lines = logs.join(chosen.select("file_name", "delivery"), ["file_name", "delivery"], "left_semi").drop("delivery")
-    screened = weblog.screen_lines(lines)
+    # Read back, since a filter on parsed lines would parse each of them again.
+    parsed = weblog.screen_lines(lines)
+    parsed.write.mode("overwrite").parquet(f"{out_root}/screened/batch_id={batch_id}")
+    screened = spark.read.schema(parsed.schema).parquet(f"{out_root}/screened/batch_id={batch_id}")
     weblog.to_fact(screened, run_ts).write.mode("overwrite").parquet(f"{out_root}/fact/batch_id={batch_id}")
     weblog.to_quarantine(screened).write.mode("overwrite").parquet(f"{out_root}/quarantine/batch_id={batch_id}")
-    lines.groupBy("file_name").agg(F.max("received_at").alias("reached")).write.mode("overwrite").parquet(
+    screened.groupBy("file_name").agg(F.max("received_at").alias("reached")).write.mode("overwrite").parquet(
         f"{files_path}/batch_id={batch_id}")
 
 

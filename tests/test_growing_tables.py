@@ -45,3 +45,20 @@ def test_sessions_are_cut_at_the_pause_and_without_broadcasts(spark):
     assert broadcasts(found) == 0
     assert sorted(map(tuple, found.select("username", "session_start", "session_end", "hits").collect())) == [
         ("a", times[0], times[3], 4), ("a", times[4], times[5], 2)]
+
+
+def test_arriving_lines_are_parsed_once(spark, tmp_path, monkeypatch):
+    read, screen = spark.sparkContext.accumulator(0), weblog.screen_lines
+
+    def seen(line):
+        read.add(1)
+        return line
+
+    monkeypatch.setattr(weblog, "screen_lines", lambda rows: screen(rows.withColumn("line", F.udf(seen)("line"))))
+    # Log lines made up for this test.
+    good = 'h - u [01/Jun/2022:10:00:00 +0000] "GET / HTTP/1.1" 200 5 "-" "x (phone)"'
+    lines = [("weblog_1.log", line, dt.datetime(2022, 6, 1, 11)) for line in [good] * 5 + ["broken"] * 2]
+    weblog_stream.process_batch(spark.createDataFrame(lines, schemas.ACCESS_LOG), 0, str(tmp_path), weblog.DEFAULT_RUN_TS)
+    assert read.value == len(lines)
+    assert weblog_stream.stream_fact(spark, str(tmp_path)).count() == 5
+    assert weblog_stream.stream_quarantine(spark, str(tmp_path)).count() == 2
