@@ -3,7 +3,7 @@
 Each runs a stateful streaming aggregation in ``complete`` mode and writes
 every epoch's full result to its own folder, so the latest epoch is the
 current answer and a restarted query (same checkpoint) continues from its
-state. State is one row per group (device, country, hour, job), bounded by
+state. State is one row per group (device, login, hour, job), bounded by
 the number of groups, not by the rows seen.
 """
 
@@ -22,11 +22,12 @@ from martloom.plans.reports import login_directory
 
 
 def run_complete_aggregate(
-    stream: DataFrame, aggregate: Callable[[DataFrame], DataFrame], out_dir: str, checkpoint: str
+    stream: DataFrame, aggregate: Callable[[DataFrame], DataFrame], out_dir: str, checkpoint: str,
+    finish: Callable[[DataFrame], DataFrame] = lambda result: result,
 ) -> None:
-    """Run ``aggregate(stream)`` in complete mode over all available input."""
+    """Run ``aggregate(stream)`` in complete mode over all available input; write each epoch's ``finish(result)``."""
     def write_epoch(result: DataFrame, epoch: int) -> None:
-        result.write.mode("overwrite").parquet(f"{out_dir}/epoch={epoch:012d}")
+        finish(result).write.mode("overwrite").parquet(f"{out_dir}/epoch={epoch:012d}")
 
     query = (aggregate(stream).writeStream.outputMode("complete").foreachBatch(write_epoch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -55,12 +56,21 @@ def device_counts(stream: DataFrame) -> DataFrame:
 DEVICE_COUNTS = StructType([StructField("used_device", schemas.StringType()), StructField("login_count", LongType())])
 
 
+def user_counts(stream: DataFrame) -> DataFrame:
+    return stream.groupBy("username").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def country_counts(directory: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Per login country, log rows whose username matches a login (stream-static join)."""
-    def aggregate(stream: DataFrame) -> DataFrame:
-        matched = stream.join(directory, F.col("username") == F.col("login_name"), "inner")
-        return matched.groupBy("country").agg(F.count(F.lit(1)).alias("log_rows"))
-    return aggregate
+    """Per login country, log rows whose username matches a login, from the counts per user.
+
+    A login that several companies or customers share counts for each of them. They are
+    counted before the join, so that it never pairs log rows with them.
+    """
+    logins = directory.groupBy(F.col("login_name").alias("username"), "country").agg(F.count(F.lit(1)).alias("parties"))
+
+    def per_country(users: DataFrame) -> DataFrame:
+        return users.join(logins.hint("merge"), "username").groupBy("country").agg(F.sum(F.col("rows") * F.col("parties")).alias("log_rows"))
+    return per_country
 
 
 COUNTRY_COUNTS = StructType([StructField("country", schemas.StringType()), StructField("log_rows", LongType())])

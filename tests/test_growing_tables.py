@@ -62,3 +62,10 @@ def test_arriving_lines_are_parsed_once(spark, tmp_path, monkeypatch):
     assert read.value == len(lines)
     assert weblog_stream.stream_fact(spark, str(tmp_path)).count() == 5
     assert weblog_stream.stream_quarantine(spark, str(tmp_path)).count() == 2
+
+
+def test_shared_logins_count_for_each_party(spark):
+    directory = spark.createDataFrame(
+        [("a", "x"), ("a", "x"), ("a", "y"), ("b", None), ("c", "x"), (None, "x")], "login_name string, country string")
+    users = counts.user_counts(spark.createDataFrame([("a",)] * 3 + [("b",), (None,), ("guest",)], "username string"))
+    assert dict(map(tuple, counts.country_counts(directory)(users).collect())) == {"x": 6, "y": 3, None: 1}
