@@ -26,21 +26,44 @@ def is_log_file(name: F.Column) -> F.Column:
     return name.startswith("weblog_") & name.endswith(".log")
 
 
-def with_delivery(rows: DataFrame) -> DataFrame:
-    """Add ``delivery``, the instant at which the delivery of a line's file began.
+def _second() -> F.Column:
+    return F.date_trunc("second", F.col("received_at"))
+
 
-    A line that arrives more than a minute after the one before it in its file starts
-    a new delivery. Arrivals are first combined by second, so that only these are
-    put in order.
+def delivery_seconds(rows: DataFrame) -> DataFrame:
+    """``file_name``, each ``_second`` in which lines of the file arrived, and its ``delivery``.
+
+    ``delivery`` is the instant at which the delivery began. A line that arrives more than a
+    minute after the one before it in its file starts a new one. Arrivals are first combined by
+    second, so that only these are put in order.
     """
-    second = F.date_trunc("second", F.col("received_at"))
-    arrivals = rows.groupBy("file_name", second.alias("_second")).agg(
+    arrivals = rows.groupBy("file_name", _second().alias("_second")).agg(
         F.min("received_at").alias("_first"), F.max("received_at").alias("_last"))
     order = Window.partitionBy("file_name").orderBy("_second")
     pause = F.unix_micros("_first") - F.unix_micros(F.lag("_last").over(order))
     starts = arrivals.withColumn("_start", F.when(pause <= DELIVERY_GAP_SECONDS * 1_000_000, None).otherwise(F.col("_first")))
-    begun = starts.select("file_name", "_second", F.last("_start", ignorenulls=True).over(order).alias("delivery"))
-    return rows.withColumn("_second", second).join(begun, ["file_name", "_second"]).drop("_second")
+    return starts.select("file_name", "_second", F.last("_start", ignorenulls=True).over(order).alias("delivery"))
+
+
+def with_delivery(rows: DataFrame) -> DataFrame:
+    """Add ``delivery``, the instant at which the delivery of a line's file began."""
+    return rows.withColumn("_second", _second()).join(delivery_seconds(rows), ["file_name", "_second"]).drop("_second")
+
+
+def first_delivery_seconds(rows: DataFrame) -> DataFrame:
+    """The ``delivery_seconds`` of each file's first delivery."""
+    first = F.min("delivery").over(Window.partitionBy("file_name"))
+    return delivery_seconds(rows).withColumn("_begin", first).filter(F.col("delivery") == F.col("_begin")).drop("_begin")
+
+
+def lines_arrived_in(rows: DataFrame, seconds: DataFrame) -> DataFrame:
+    """The lines whose file and second of arrival are in ``seconds``.
+
+    These are few beside the lines. They are hashed where the lines are, so that neither are
+    they collected for a broadcast nor are whole lines sorted.
+    """
+    return rows.withColumn("_second", _second()).join(
+        seconds.select("file_name", "_second").hint("shuffle_hash"), ["file_name", "_second"], "left_semi").drop("_second")
 
 
 def first_deliveries(access_log: DataFrame) -> DataFrame:
@@ -54,15 +77,9 @@ def first_deliveries(access_log: DataFrame) -> DataFrame:
 
 
 def considered_lines(access_log: DataFrame) -> DataFrame:
-    """The lines a load takes: log files only, each at its first delivery.
-
-    The per-file table has one row per file, so the join is small on that
-    side; a file with a huge share of lines is split by adaptive skew
-    handling rather than grouped into one task.
-    """
-    logs = with_delivery(access_log.filter(is_log_file(F.col("file_name"))))
-    first = logs.groupBy("file_name").agg(F.min("delivery").alias("delivery"))
-    return logs.join(first, ["file_name", "delivery"], "left_semi").drop("delivery")
+    """The lines a load takes: log files only, each at its first delivery."""
+    logs = access_log.filter(is_log_file(F.col("file_name")))
+    return lines_arrived_in(logs, first_delivery_seconds(logs))
 
 
 def parse_lines(rows: DataFrame) -> DataFrame:

@@ -61,15 +61,13 @@ def process_batch(batch: DataFrame, batch_id: int, out_root: str, run_ts: dt.dat
     prior = (_read_partitioned(spark, files_path, REGISTRY).filter(F.col("batch_id") < batch_id)
              if _has_data(spark, files_path) else spark.createDataFrame([], REGISTRY))
     prior = prior.groupBy("file_name").agg(F.max("reached").alias("_reached"))
-    logs = weblog.with_delivery(batch.filter(weblog.is_log_file(F.col("file_name"))))
-    earliest = logs.groupBy("file_name").agg(F.min("delivery").alias("delivery"))
+    logs = batch.filter(weblog.is_log_file(F.col("file_name")))
     # A first delivery may go on in a later batch; what starts after a longer pause is a copy.
     pause = F.unix_micros("delivery") - F.unix_micros("_reached")
-    chosen = earliest.join(prior, "file_name", "left").filter(
+    chosen = weblog.first_delivery_seconds(logs).join(prior.hint("shuffle_hash"), "file_name", "left").filter(
         F.col("_reached").isNull() | (pause <= weblog.DELIVERY_GAP_SECONDS * 1_000_000))
-    lines = logs.join(chosen.select("file_name", "delivery"), ["file_name", "delivery"], "left_semi").drop("delivery")
     # Read back, since a filter on parsed lines would parse each of them again.
-    parsed = weblog.screen_lines(lines)
+    parsed = weblog.screen_lines(weblog.lines_arrived_in(logs, chosen))
     parsed.write.mode("overwrite").parquet(f"{out_root}/screened/batch_id={batch_id}")
     screened = spark.read.schema(parsed.schema).parquet(f"{out_root}/screened/batch_id={batch_id}")
     weblog.to_fact(screened, run_ts).write.mode("overwrite").parquet(f"{out_root}/fact/batch_id={batch_id}")

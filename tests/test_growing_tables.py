@@ -69,3 +69,11 @@ def test_shared_logins_count_for_each_party(spark):
         [("a", "x"), ("a", "x"), ("a", "y"), ("b", None), ("c", "x"), (None, "x")], "login_name string, country string")
     users = counts.user_counts(spark.createDataFrame([("a",)] * 3 + [("b",), (None,), ("guest",)], "username string"))
     assert dict(map(tuple, counts.country_counts(directory)(users).collect())) == {"x": 6, "y": 3, None: 1}
+
+
+def test_first_deliveries_are_taken_without_broadcasts(spark):
+    # Log lines made up for this test.
+    lines = [("weblog_1.log", text, dt.datetime(2022, 6, 1, hour)) for text, hour in [("a", 9), ("a", 9), ("b", 12)]]
+    taken = weblog.considered_lines(spark.createDataFrame(lines, schemas.ACCESS_LOG))
+    assert broadcasts(taken) == 0
+    assert [row["line"] for row in taken.collect()] == ["a", "a"]
