@@ -31,16 +31,15 @@ def split_fields(line: Column) -> Column:
 
     An empty line has one (empty) field. ``""`` becomes NULL, ``-`` stays.
     """
-    tokens = raw_tokens(line)
+    # Cut off once, so that no later step counts characters of a token again.
+    fields = F.transform(raw_tokens(line), lambda token: F.substring(token, 2, 1 << 30))
 
-    def clean(tok: Column) -> Column:
-        field = F.substring(tok, 2, 1 << 30)
-        quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    def clean(field: Column) -> Column:
+        quoted = field.startswith('"') & field.endswith('"') & (field != '"')
         inner = F.substring(field, F.lit(2), F.length(field) - F.lit(2))
-        empty = F.lit(None).cast("string")
-        return F.when(quoted & (F.length(field) == 2), empty).when(quoted, inner).otherwise(field)
+        return F.when(field == '""', F.lit(None).cast("string")).when(quoted, inner).otherwise(field)
 
-    return F.transform(tokens, clean)
+    return F.transform(fields, clean)
 
 
 def log_time_text(f4: Column, f5: Column) -> Column:

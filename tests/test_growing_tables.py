@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from martloom import schemas
+from martloom.functions.logline import split_fields
 from martloom.operators import quality, scd
 from martloom.plans import analytics, orders, weblog
 from martloom.streaming import counts, weblog_stream
@@ -77,3 +78,8 @@ def test_first_deliveries_are_taken_without_broadcasts(spark):
     taken = weblog.considered_lines(spark.createDataFrame(lines, schemas.ACCESS_LOG))
     assert broadcasts(taken) == 0
     assert [row["line"] for row in taken.collect()] == ["a", "a"]
+
+
+def test_fields_of_a_line_are_cut_out_once(spark):
+    fields = spark.createDataFrame([], "line string").select(split_fields(F.col("line")).alias("fields"))
+    assert fields._jdf.queryExecution().analyzed().toString().count("substring(") == 2  # the space before, the quotes around
