@@ -66,8 +66,9 @@ def process_batch(batch: DataFrame, batch_id: int, out_root: str, run_ts: dt.dat
     pause = F.unix_micros("delivery") - F.unix_micros("_reached")
     chosen = weblog.first_delivery_seconds(logs).join(prior.hint("shuffle_hash"), "file_name", "left").filter(
         F.col("_reached").isNull() | (pause <= weblog.DELIVERY_GAP_SECONDS * 1_000_000))
-    # Read back, since a filter on parsed lines would parse each of them again.
-    parsed = weblog.screen_lines(weblog.lines_arrived_in(logs, chosen))
+    # Read back, since a filter on parsed lines would parse each of them again. Only bad lines are needed whole.
+    parsed = weblog.screen_lines(weblog.lines_arrived_in(logs, chosen)).withColumn(
+        "line", F.when(F.col("reason").isNotNull(), F.col("line")))
     parsed.write.mode("overwrite").parquet(f"{out_root}/screened/batch_id={batch_id}")
     screened = spark.read.schema(parsed.schema).parquet(f"{out_root}/screened/batch_id={batch_id}")
     weblog.to_fact(screened, run_ts).write.mode("overwrite").parquet(f"{out_root}/fact/batch_id={batch_id}")

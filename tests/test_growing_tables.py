@@ -83,3 +83,11 @@ def test_first_deliveries_are_taken_without_broadcasts(spark):
 def test_fields_of_a_line_are_cut_out_once(spark):
     fields = spark.createDataFrame([], "line string").select(split_fields(F.col("line")).alias("fields"))
     assert fields._jdf.queryExecution().analyzed().toString().count("substring(") == 2  # the space before, the quotes around
+
+
+def test_good_lines_are_kept_as_fields_only(spark, tmp_path):
+    # Log lines made up for this test.
+    good = 'h - u [01/Jun/2022:10:00:00 +0000] "GET / HTTP/1.1" 200 5 "-" "x (phone)"'
+    lines = [("weblog_1.log", line, dt.datetime(2022, 6, 1, 11)) for line in [good, "broken"]]
+    weblog_stream.process_batch(spark.createDataFrame(lines, schemas.ACCESS_LOG), 0, str(tmp_path), weblog.DEFAULT_RUN_TS)
+    assert {row["line"] for row in spark.read.parquet(str(tmp_path / "screened")).collect()} == {None, "broken"}
