@@ -1,9 +1,10 @@
 """Running aggregates kept by Structured Streaming.
 
-Each runs a stateful streaming aggregation in ``complete`` mode and writes
-every epoch's full result to its own folder, so the latest epoch is the
-current answer and a restarted query (same checkpoint) continues from its
-state. State is one row per group (device, login, hour, job), bounded by
+Each runs a stateful streaming aggregation and writes every epoch to its own
+folder, and a restarted query (same checkpoint) continues from its state. Small
+results are written whole (``complete`` mode), so the latest epoch is the current
+answer. Of the hourly counts per user, which are many, an epoch writes only those
+that changed (``update`` mode). State is one row per group (device, login, hour, job), bounded by
 the number of groups, not by the rows seen.
 """
 
@@ -21,15 +22,15 @@ from martloom.plans import ledger as ledger_plan
 from martloom.plans.reports import login_directory
 
 
-def run_complete_aggregate(
+def run_aggregate(
     stream: DataFrame, aggregate: Callable[[DataFrame], DataFrame], out_dir: str, checkpoint: str,
-    finish: Callable[[DataFrame], DataFrame] = lambda result: result,
+    finish: Callable[[DataFrame], DataFrame] = lambda result: result, mode: str = "complete",
 ) -> None:
-    """Run ``aggregate(stream)`` in complete mode over all available input; write each epoch's ``finish(result)``."""
+    """Run ``aggregate(stream)`` over all available input; write each epoch's ``finish(result)``."""
     def write_epoch(result: DataFrame, epoch: int) -> None:
         finish(result).write.mode("overwrite").parquet(f"{out_dir}/epoch={epoch:012d}")
 
-    query = (aggregate(stream).writeStream.outputMode("complete").foreachBatch(write_epoch)
+    query = (aggregate(stream).writeStream.outputMode(mode).foreachBatch(write_epoch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
@@ -86,6 +87,17 @@ HOURLY_COUNTS = StructType([StructField("window_start", schemas.TimestampType())
                             StructField("hits", LongType()), StructField("errors", LongType())])
 
 
+def run_hourly_counts(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
+    """Keep ``hourly_counts`` over all available input; an epoch writes those that it changed."""
+    run_aggregate(stream, hourly_counts, out_dir, checkpoint, mode="update")
+
+
+def current_hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The counts after the newest epoch. They only grow, so that the largest are the newest."""
+    return spark.read.schema(HOURLY_COUNTS).parquet(out_dir).groupBy("window_start", "username").agg(
+        F.max("hits").alias("hits"), F.max("errors").alias("errors"))
+
+
 def hourly_totals(counts: DataFrame) -> DataFrame:
     """Hits, users with a name and errors of each hour, from its counts per user."""
     return counts.groupBy("window_start").agg(

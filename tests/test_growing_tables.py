@@ -91,3 +91,16 @@ def test_good_lines_are_kept_as_fields_only(spark, tmp_path):
     lines = [("weblog_1.log", line, dt.datetime(2022, 6, 1, 11)) for line in [good, "broken"]]
     weblog_stream.process_batch(spark.createDataFrame(lines, schemas.ACCESS_LOG), 0, str(tmp_path), weblog.DEFAULT_RUN_TS)
     assert {row["line"] for row in spark.read.parquet(str(tmp_path / "screened")).collect()} == {None, "broken"}
+
+
+def test_an_epoch_writes_only_the_hourly_counts_that_it_changes(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    hour = dt.datetime(2022, 6, 1, 9)
+    for users in (["a", "a", "b", None], ["a"]):
+        spark.createDataFrame([(user, hour, "404") for user in users], "username string, time timestamp, status string").write.mode(
+            "append").parquet(landing)
+        stream = spark.readStream.schema("username string, time timestamp, status string").parquet(landing)
+        counts.run_hourly_counts(stream, out, str(tmp_path / "checkpoint"))
+    assert spark.read.parquet(out).filter("epoch = 1").count() == 1
+    totals = counts.hourly_totals(counts.current_hourly_counts(spark, out))
+    assert [tuple(row)[1:] for row in totals.collect()] == [(5, 2, 5)]
