@@ -3,12 +3,16 @@
 Words are numbered by frequency and grouped into classes of ``CLASS`` neighbours. The
 output first names the class, then the word within it, so that one step costs two
 small softmax layers instead of one over the whole vocabulary.
+
+A step handles few numbers, so that new memory would cost as much as the sums. Arrays are
+therefore made once and used again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 from itertools import islice
+from math import prod
 
 import numpy as np
 
@@ -20,6 +24,11 @@ WINDOW = 32
 RATE = 0.02
 PADDING = -1
 
+# Texts that are scored side by side.
+SIDE_BY_SIDE = 512
+# Rows over which one matrix product sums; many more at once take several times as long.
+BLOCK = 128
+
 Parameters = dict[str, np.ndarray]
 
 
@@ -37,85 +46,146 @@ def start(counts: np.ndarray, seed: int = 7) -> Parameters:
     }
 
 
-def _gates(p: Parameters, words: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
-    from_word, from_state = p["input"][words], h @ p["state"]
-    both = 0.5 + 0.5 * np.tanh(0.5 * (from_word[:, :2 * HIDDEN] + from_state[:, :2 * HIDDEN]))
-    keep, reset = both[:, :HIDDEN], both[:, HIDDEN:]
-    new = np.tanh(from_word[:, 2 * HIDDEN:] + reset * from_state[:, 2 * HIDDEN:])
-    return keep, reset, new, from_state[:, 2 * HIDDEN:]
-
-
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
-
-
-def log_likelihood(p: Parameters, h: np.ndarray, words: np.ndarray, grad: Parameters | None = None):
-    """Natural log-probability of each word given its state; with ``grad``, also the error on the states."""
-    which, rows = words // CLASS, np.arange(len(words))
-    by_class = _log_softmax(h @ p["class"] + p["class_bias"])
-    result = by_class[rows, which]
-    error = None
-    if grad is not None:
-        d = np.exp(by_class)
-        d[rows, which] -= 1
-        grad["class"] += h.T @ d
-        grad["class_bias"] += d.sum(0)
-        error = d @ p["class"].T
-    order = np.argsort(which, kind="stable")
-    bounds = np.searchsorted(which[order], np.arange(len(p["word"]) + 1))
-    for c in range(len(p["word"])):
-        own = order[bounds[c]:bounds[c + 1]]
-        if len(own):
-            within, target = _log_softmax(h[own] @ p["word"][c] + p["word_bias"][c]), words[own] % CLASS
-            result[own] += within[np.arange(len(own)), target]
-            if grad is not None:
-                d = np.exp(within)
-                d[np.arange(len(own)), target] -= 1
-                grad["word"][c] += h[own].T @ d
-                grad["word_bias"][c] += d.sum(0)
-                error[own] += d @ p["word"][c].T
-    return result, error
+class Memory:
+    """Arrays by name that are made once and used again; their old content is not cleared."""
+
+    def __init__(self, kind: np.dtype):
+        self.kind, self.made = kind, {}
+
+    def __call__(self, name: str, *shape: int) -> np.ndarray:
+        size = prod(shape)
+        if name not in self.made or len(self.made[name]) < size:
+            self.made[name] = np.empty(size, self.kind)
+        return self.made[name][:size].reshape(shape)
+
+
+def _by_gate(x: np.ndarray) -> np.ndarray:
+    """A view of the rows of ``x`` for each gate: keep, reset and new."""
+    return x.reshape(len(x), 3, HIDDEN).swapaxes(0, 1)
+
+
+def _halved(p: Parameters) -> tuple[np.ndarray, np.ndarray]:
+    """Input and state weights as ``_advance`` takes them, with those of keep and reset halved."""
+    half = np.repeat(np.array([0.5, 0.5, 1], p["state"].dtype), HIDDEN)
+    return p["input"] * half, np.ascontiguousarray(_by_gate(p["state"] * half))
+
+
+def _advance(weights, words: np.ndarray, h: np.ndarray, gates: np.ndarray, new: np.ndarray, after: np.ndarray) -> None:
+    """Write the state that follows ``h`` to ``after``, and keep, reset and the carried part to ``gates``."""
+    from_words = _by_gate(weights[0].take(words, 0))
+    np.matmul(h, weights[1], out=gates)
+    both, carried = gates[:2], gates[2]
+    both += from_words[:2]
+    np.tanh(both, out=both)
+    both *= 0.5
+    both += 0.5
+    np.multiply(both[1], carried, out=new)
+    new += from_words[2]
+    np.tanh(new, out=new)
+    np.subtract(h, new, out=after)
+    after *= both[0]
+    after += new
+
+
+def _sum_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a.T @ b``, summed up in blocks of rows."""
+    if len(a) <= BLOCK:
+        return a.T @ b
+    whole = len(a) // BLOCK * BLOCK
+    blocks = lambda x: x[:whole].reshape(-1, BLOCK, x.shape[1])
+    return (blocks(a).swapaxes(1, 2) @ blocks(b)).sum(0) + a[whole:].T @ b[whole:]
+
+
+def _exponents(x: np.ndarray) -> np.ndarray:
+    """Replace each row by its exponents; returns their sums, and what was taken off large rows before."""
+    taken = 0
+    if not -80 < x.min(initial=0) <= x.max(initial=0) < 80:
+        taken = x.max(1, keepdims=True)
+        x -= taken
+    np.exp(x, out=x)
+    return x @ np.ones((x.shape[1], 1), x.dtype), taken
+
+
+def _order(words: np.ndarray) -> np.ndarray:
+    """Places of the words by their number; short integers are sorted several times faster."""
+    return np.argsort(words.astype(np.int16) if words.max(initial=0) < 2**15 else words, kind="stable")
+
+
+def _by_class(p: Parameters, words: np.ndarray) -> list[tuple[int, slice]]:
+    """The part of the sorted ``words`` that each class has."""
+    bounds = np.searchsorted(words, np.arange(len(p["word"]) + 1) * CLASS).tolist()
+    return [(c, slice(a, b)) for c, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
+
+
+def _outputs(p: Parameters, h: np.ndarray, words: np.ndarray, parts, memory: Memory) -> tuple[np.ndarray, np.ndarray]:
+    """What the two output layers say after each state, for sorted ``words``."""
+    classes = np.matmul(h, p["class"], out=memory("classes", len(h), len(p["word"])))
+    classes += p["class_bias"]
+    within = memory("within", len(h), CLASS)
+    for c, own in parts:
+        np.matmul(h[own], p["word"][c], out=within[own])
+        within[own] += p["word_bias"][c]
+    return classes, within
+
+
+def log_likelihood(p: Parameters, h: np.ndarray, words: np.ndarray, memory: Memory) -> np.ndarray:
+    """Natural log-probability of each word given its state."""
+    order = _order(words)
+    words = words[order]
+    result, rows = np.zeros(len(words)), np.arange(len(words))
+    h = np.take(h, order, axis=0, out=memory("sorted", *h.shape), mode="clip")
+    for x, at in zip(_outputs(p, h, words, _by_class(p, words), memory), (words // CLASS, words % CLASS)):
+        own = x[rows, at]
+        sums, taken = _exponents(x)
+        result += own - (np.log(sums) + taken)[:, 0]
+    back = np.empty_like(result)
+    back[order] = result
+    return back
 
 
 def score(p: Parameters, texts: list[np.ndarray], before: int) -> np.ndarray:
     """Log-probability of each whole text; ``before`` is the word taken to stand in front.
 
-    Texts advance side by side, longest first, and each keeps its state from window to window.
+    Texts of like length advance side by side, longest first.
     """
-    order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
-    lengths = np.array([len(texts[i]) for i in order], dtype=np.int64)
-    flat = np.concatenate([texts[i] for i in order]) if order else np.empty(0, np.int64)
-    first = np.r_[0, np.cumsum(lengths)[:-1]].astype(np.int64)
-    h, totals = np.zeros((len(order), HIDDEN), np.float32), np.zeros(len(order))
-    last = np.full(len(order), before)
-    states, targets, owners, waiting = [], [], [], 0
-    for t in range(int(lengths.max(initial=0))):
+    order, memory = sorted(range(len(texts)), key=lambda i: -len(texts[i])), Memory(p["state"].dtype)
+    result = np.zeros(len(texts))
+    for at in range(0, len(order), SIDE_BY_SIDE):
+        own = order[at:at + SIDE_BY_SIDE]
+        result[own] = _score_together(p, [texts[i] for i in own], before, memory)
+    return result
+
+
+def _score_together(p: Parameters, texts: list[np.ndarray], before: int, memory: Memory) -> np.ndarray:
+    lengths = np.array([len(text) for text in texts])
+    flat, first = np.concatenate(texts), np.cumsum(lengths) - lengths
+    totals, h, last = np.zeros(len(texts)), np.zeros((len(texts), HIDDEN), p["state"].dtype), np.full(len(texts), before)
+    states, weights = memory("states", 8_000 + len(texts), HIDDEN), _halved(p)
+    targets, owners, waiting = [], [], 0
+    for t in range(int(lengths[0])):
         n = int(np.searchsorted(-lengths, -t))
-        h, last = h[:n], last[:n]
-        keep, _, new, _ = _gates(p, last, h)
-        h = new + keep * (h - new)
-        last = flat[first[:n] + t]
-        states.append(h)
+        after = states[waiting:waiting + n]
+        _advance(weights, last[:n], h[:n], memory("gates", 3, n, HIDDEN), memory("new", n, HIDDEN), after)
+        h, last, waiting = after, flat[first[:n] + t], waiting + n
         targets.append(last)
         owners.append(np.arange(n))
-        waiting += n
         if waiting > 8_000 or t + 1 == lengths[0]:
-            found, _ = log_likelihood(p, np.concatenate(states), np.concatenate(targets))
-            np.add.at(totals, np.concatenate(owners), found)
-            states, targets, owners, waiting = [], [], [], 0
-    result = np.empty(len(order))
-    result[order] = totals
-    return result
+            found = log_likelihood(p, states[:waiting], np.concatenate(targets), memory)
+            totals += np.bincount(np.concatenate(owners), found, len(texts))
+            h, targets, owners, waiting = h.copy(), [], [], 0
+    return totals
 
 
 class Trainer:
     """Truncated backpropagation with Adam steps, one per window."""
 
     def __init__(self, parameters: Parameters):
-        self.p = {k: v.copy() for k, v in parameters.items()}
-        self.mean = {k: np.zeros_like(v) for k, v in self.p.items()}
-        self.square = {k: np.zeros_like(v) for k, v in self.p.items()}
+        kind = parameters["state"].dtype
+        ends = np.cumsum([v.size for v in parameters.values()])
+        named = lambda flat: {k: part.reshape(v.shape) for (k, v), part in zip(parameters.items(), np.split(flat, ends[:-1]))}
+        self.flat = [np.concatenate([v.reshape(-1) for v in parameters.values()]), *(np.zeros(ends[-1], kind) for _ in range(3))]
+        self.p, self.grad, self.mean, self.square = map(named, self.flat)
+        self.memory = Memory(kind)
         self.steps = self.words = 0
 
     def learn(self, segments: np.ndarray, before: np.ndarray) -> None:
@@ -128,12 +198,12 @@ class Trainer:
         ``lanes`` texts advance side by side. Each keeps its state from window to window, and
         when it ends the next text takes its lane; the rest of its last window is padding.
         """
-        waiting, reading, h = iter(texts), [], np.zeros((0, HIDDEN), np.float32)
+        waiting, reading, h = iter(texts), [], np.zeros((0, HIDDEN), self.memory.kind)
         while True:
             reading += [(text, 0) for text in islice((t for t in waiting if len(t) > 1), lanes - len(reading))]
             if not reading:
                 return
-            h = np.concatenate([h, np.zeros((len(reading) - len(h), HIDDEN), np.float32)])
+            h = np.concatenate([h, np.zeros((len(reading) - len(h), HIDDEN), h.dtype)])
             words = np.full((len(reading), WINDOW + 1), PADDING)
             for row, (text, at) in zip(words, reading):
                 part = text[at:at + WINDOW + 1]
@@ -145,38 +215,97 @@ class Trainer:
 
     def _window(self, inputs: np.ndarray, targets: np.ndarray, h: np.ndarray, full: int) -> np.ndarray:
         """One step, shorter if it rests on fewer words than the ``full`` number."""
-        p, grad, trace = self.p, {k: np.zeros_like(v) for k, v in self.p.items()}, []
+        memory, (steps, lanes) = self.memory, inputs.shape
         # What stands for padding among the inputs gets no error, as padding only ends a row.
-        real, inputs = targets.reshape(-1) != PADDING, np.where(inputs == PADDING, 0, inputs)
-        for words in inputs:
-            keep, reset, new, carried = _gates(p, words, h)
-            trace.append((h, keep, reset, new, carried))
-            h = new + keep * (h - new)
-        states = np.concatenate([*(step[0] for step in trace[1:]), h])
-        error = np.zeros_like(states)
-        _, error[real] = log_likelihood(p, states[real], targets.reshape(-1)[real], grad)
-        error, back, from_words = error.reshape(len(inputs), -1, HIDDEN), 0, []
-        for t in range(len(inputs) - 1, -1, -1):
-            old, keep, reset, new, carried = trace[t]
-            d = error[t] + back
-            d_new = d * (1 - keep) * (1 - new * new)
-            d_gates = np.concatenate([d * (old - new) * keep * (1 - keep), d_new * carried * reset * (1 - reset)], axis=1)
-            d_state = np.concatenate([d_gates, d_new * reset], axis=1)
-            grad["state"] += old.T @ d_state
-            from_words.append(np.concatenate([d_gates, d_new], axis=1))
-            back = d * keep + d_state @ p["state"].T
-        words = inputs[::-1].reshape(-1)
-        order = np.argsort(words, kind="stable")
-        seen, first = np.unique(words[order], return_index=True)
-        grad["input"][seen] = np.add.reduceat(np.concatenate(from_words)[order], first)
+        inputs = np.where(inputs == PADDING, 0, inputs)
+        states, gates = memory("states", steps + 1, lanes, HIDDEN), memory("gates", steps, 3, lanes, HIDDEN)
+        new, weights = memory("new", steps, lanes, HIDDEN), _halved(self.p)
+        states[0] = h
+        for t in range(steps):
+            _advance(weights, inputs[t], states[t], gates[t], new[t], states[t + 1])
+        error = self._output_errors(states[1:].reshape(-1, HIDDEN), targets.reshape(-1)).reshape(new.shape)
+
+        errors, back = memory("errors", steps, lanes, 3, HIDDEN), np.zeros_like(h)
+        one, left, through, to_state = np.empty_like(h), np.empty_like(h), np.empty_like(h), np.ascontiguousarray(self.p["state"].T)
+        for t in range(steps - 1, -1, -1):
+            (keep, reset, carried), own, d = gates[t], new[t], error[t]
+            d += back
+            np.multiply(d, keep, out=back)
+            np.subtract(states[t], own, out=one)
+            one *= back
+            np.subtract(1, keep, out=left)
+            np.multiply(one, left, out=errors[t, :, 0])
+            # The error on what goes into the new part takes that part's place.
+            own *= own
+            np.subtract(1, own, out=own)
+            own *= left
+            own *= d
+            np.multiply(own, reset, out=one)
+            errors[t, :, 2] = one
+            one *= carried
+            np.subtract(1, reset, out=left)
+            np.multiply(one, left, out=errors[t, :, 1])
+            back += np.matmul(errors[t].reshape(lanes, -1), to_state, out=through)
+        rows = errors.reshape(-1, 3 * HIDDEN)
+        self.grad["state"][:] = _sum_products(states[:-1].reshape(-1, HIDDEN), rows)
+        errors[:, :, 2] = new
+        self._add_by_word(inputs.reshape(-1), rows)
+        self._step(int((targets != PADDING).sum()), full)
+        return states[-1]
+
+    def _add_by_word(self, words: np.ndarray, rows: np.ndarray) -> None:
+        """Set the gradient of the input layer to the sum of each word's ``rows``."""
+        order = _order(words)
+        words, total = words[order], self.grad["input"]
+        rows = rows.take(order, 0, out=self.memory("by_word", *rows.shape), mode="clip")
+        chosen = self.memory("chosen", len(words), CLASS)
+        chosen[:] = 0
+        chosen[np.arange(len(words)), words % CLASS] = 1
+        total[:] = 0
+        for c, own in _by_class(self.p, words):
+            total[c * CLASS:(c + 1) * CLASS] = _sum_products(chosen[own], rows[own])
+
+    def _output_errors(self, h: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The error on each state; padding has none. Sets the gradients of the output layers."""
+        p, grad, memory = self.p, self.grad, self.memory
+        order = _order(words)
+        order = order[np.searchsorted(words[order], 0):]
+        words, rows = words[order], np.arange(len(order))
+        own_h = np.take(h, order, axis=0, out=memory("sorted", len(order), HIDDEN), mode="clip")
+        parts = _by_class(p, words)
+        classes, within = _outputs(p, own_h, words, parts, memory)
+        for x, at in (classes, words // CLASS), (within, words % CLASS):
+            x *= 1 / _exponents(x)[0]
+            x[rows, at] -= 1
+        grad["class"][:] = _sum_products(own_h, classes)
+        ones = np.ones(len(order), h.dtype)
+        np.matmul(ones, classes, out=grad["class_bias"])
+        error = np.matmul(classes, p["class"].T, out=memory("own_error", *own_h.shape))
+        grad["word"][:] = 0
+        grad["word_bias"][:] = 0
+        for c, own in parts:
+            grad["word"][c] = _sum_products(own_h[own], within[own])
+            np.matmul(ones[own], within[own], out=grad["word_bias"][c])
+            error[own] += within[own] @ p["word"][c].T
+        result = memory("error", *h.shape)
+        result[:] = 0
+        result[order] = error
+        return result
+
+    def _step(self, size: int, full: int) -> None:
         self.steps += 1
-        size = int(real.sum())
         self.words += size
         rate = RATE * min(1.0, size / full) ** 0.5
-        for k, g in grad.items():
-            g /= size
-            self.mean[k] += 0.1 * (g - self.mean[k])
-            self.square[k] += 0.01 * (g * g - self.square[k])
-            step = (self.mean[k] / (1 - 0.9 ** self.steps)) / (np.sqrt(self.square[k] / (1 - 0.99 ** self.steps)) + 1e-6)
-            p[k] -= (rate * step).astype(np.float32)
-        return h
+        p, grad, mean, square = self.flat
+        seen = 1 - 0.9 ** self.steps, (1 - 0.99 ** self.steps) ** 0.5
+        grad *= 0.1 / size
+        mean *= 0.9
+        mean += grad
+        grad *= grad
+        square *= 0.99
+        square += grad
+        np.sqrt(square, out=grad)
+        grad += 1e-6 * seen[1]
+        np.divide(mean, grad, out=grad)
+        grad *= rate * seen[1] / seen[0]
+        p -= grad
